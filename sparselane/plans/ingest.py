@@ -112,3 +112,87 @@ def ingest_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch ingest of svm_lines into stored examples and quarantine tables."""
     root = new_folder(spark, "ingest")
     return ingest_to(spark, svm_lines(spark, tables_dir), f"{root}/examples", f"{root}/quarantine")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# The same rules stated in DuckDB SQL over tables named after the inputs;
+# tests compare each query with its statement.
+
+_DEC = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+PARSED_LIBSVM_SQL = f"""
+SELECT file, line_no, line, tokens,
+  CASE
+    WHEN NOT regexp_full_match(tokens[1], '{_DEC}') THEN 'bad_label'
+    WHEN TRY_CAST(tokens[1] AS DOUBLE) < 0 OR TRY_CAST(tokens[1] AS DOUBLE) > 1 THEN 'label_range'
+    WHEN len(list_filter(tokens[2:], lambda t: NOT coalesce(
+        regexp_full_match(t, '[0-9]+:{_DEC}')
+        AND TRY_CAST(split_part(t, ':', 1) AS BIGINT) IS NOT NULL
+        AND isfinite(TRY_CAST(split_part(t, ':', 2) AS DOUBLE)), false))) > 0 THEN 'bad_token'
+  END AS reason
+FROM (
+  SELECT file, line_no, line, string_split_regex(trim(line, ' '), ' +') AS tokens
+  FROM svm_lines
+  WHERE NOT regexp_full_match(line, '\\s*')
+)
+"""
+
+LIBSVM_ROWS_SQL = f"""
+SELECT (row_number() OVER (ORDER BY file, line_no) - 1)::BIGINT AS i, file, line_no,
+  TRY_CAST(tokens[1] AS DOUBLE) AS label,
+  list_transform(tokens[2:], lambda t: struct_pack(
+    j := TRY_CAST(split_part(t, ':', 1) AS BIGINT),
+    x := TRY_CAST(split_part(t, ':', 2) AS DOUBLE))) AS features
+FROM ({PARSED_LIBSVM_SQL}) WHERE reason IS NULL
+"""
+
+LIBSVM_QUARANTINE_SQL = f"""
+SELECT file, line_no, line, reason FROM ({PARSED_LIBSVM_SQL}) WHERE reason IS NOT NULL
+"""
+
+NUMBERED_LINES_SQL = r"""
+SELECT (row_number() OVER (ORDER BY file, line_no) - 1)::BIGINT AS i, file, line_no, line
+FROM svm_lines WHERE NOT regexp_full_match(line, '\s*')
+"""
+
+LABEL_VECTOR_SQL = f"SELECT i AS id, label AS value FROM ({LIBSVM_ROWS_SQL})"
+
+COO_EXAMPLES_SQL = f"""
+SELECT i, e.j AS j, e.x AS x FROM (SELECT i, unnest(features) AS e FROM ({LIBSVM_ROWS_SQL}))
+"""
+
+_TSV_PARSED_SQL = r"""
+SELECT file, line_no, line, kind, fields,
+  CASE WHEN len(fields) <> CASE kind WHEN 'matrix' THEN 3 ELSE 2 END THEN 'field_count'
+       WHEN NOT coalesce(regexp_full_match(fields[1], '[+-]?[0-9]+')
+                AND TRY_CAST(fields[1] AS BIGINT) IS NOT NULL, false)
+         OR (kind = 'matrix' AND NOT coalesce(regexp_full_match(fields[2], '[+-]?[0-9]+')
+                AND TRY_CAST(fields[2] AS BIGINT) IS NOT NULL, false))
+         OR NOT coalesce(regexp_full_match(fields[len(fields)], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                AND isfinite(TRY_CAST(fields[len(fields)] AS DOUBLE)), false) THEN 'bad_number'
+  END AS reason
+FROM (
+  SELECT file, line_no, line,
+    CASE WHEN starts_with(file, 'matrix/') THEN 'matrix' WHEN starts_with(file, 'vector/') THEN 'vector' END AS kind,
+    string_split(line, chr(9)) AS fields
+  FROM tsv_lines
+  WHERE NOT regexp_full_match(line, '\s*')
+)
+WHERE kind IS NOT NULL AND NOT (kind = 'matrix' AND trim(line) = 'i' || chr(9) || 'j' || chr(9) || 'x')
+"""
+
+MATRIX_LINES_SQL = f"""
+SELECT CAST(fields[1] AS BIGINT) AS i, CAST(fields[2] AS BIGINT) AS j, CAST(fields[3] AS DOUBLE) AS x
+FROM ({_TSV_PARSED_SQL}) WHERE kind = 'matrix' AND reason IS NULL
+"""
+
+VECTOR_LINES_SQL = f"""
+SELECT CAST(fields[1] AS BIGINT) AS id, CAST(fields[2] AS DOUBLE) AS value
+FROM ({_TSV_PARSED_SQL}) WHERE kind = 'vector' AND reason IS NULL
+"""
+
+TSV_QUARANTINE_SQL = f"""
+SELECT file, line_no, line, reason FROM ({_TSV_PARSED_SQL}) WHERE reason IS NOT NULL
+"""
+
+WEIGHTS_TSV_SQL = "SELECT j AS id, w AS value FROM weights"

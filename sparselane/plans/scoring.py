@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sparselane.functions.numeric import sigmoid
 from sparselane.operators import scoring
-from sparselane.plans.ingest import libsvm_rows
+from sparselane.plans.ingest import LIBSVM_ROWS_SQL, libsvm_rows
 from sparselane.session import new_folder, read_table
 
 
@@ -45,3 +45,44 @@ def score_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = new_folder(spark, "scores")
     scored.write.mode("errorifexists").parquet(folder)
     return spark.read.parquet(folder)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_ENTRIES_SQL = f"""
+SELECT r.i, r.label, e.j AS j, e.x AS x
+FROM (SELECT i, label, unnest(features) AS e FROM ({LIBSVM_ROWS_SQL})) r
+"""
+
+_MARGINS_SQL = f"""
+SELECT r.i, r.label, coalesce(m.z, 0.0) AS z
+FROM ({LIBSVM_ROWS_SQL}) r
+LEFT JOIN (
+  SELECT e.i, sum(coalesce(e.x * w.w, 0.0)) AS z
+  FROM ({_ENTRIES_SQL}) e LEFT JOIN weights w ON e.j = w.j GROUP BY e.i
+) m ON r.i = m.i
+"""
+
+EXAMPLE_MARGINS_SQL = f"SELECT i, z FROM ({_MARGINS_SQL})"
+
+EXAMPLE_GRADIENT_SQL = f"""
+SELECT e.j, sum(e.x * (1.0 / (1.0 + exp(-m.z)) - m.label)) AS gradient
+FROM ({_ENTRIES_SQL}) e JOIN ({_MARGINS_SQL}) m ON e.i = m.i GROUP BY e.j
+"""
+
+_LOSS_TERM = "greatest(z, 0.0) - label * z + ln(1 + exp(-abs(z)))"
+
+EXAMPLE_LOG_LOSS_SQL = f"""
+SELECT count(*)::BIGINT AS examples, avg({_LOSS_TERM}) AS log_loss_nats FROM ({_MARGINS_SQL})
+"""
+
+EXAMPLE_LOSS_AND_GRADIENT_SQL = f"""
+SELECT j, gradient AS value FROM ({EXAMPLE_GRADIENT_SQL})
+UNION ALL
+SELECT -1::BIGINT AS j, sum({_LOSS_TERM}) AS value FROM ({_MARGINS_SQL})
+"""
+
+SCORE_LINES_SQL = f"""
+SELECT r.i, r.file, r.line_no, r.label, m.z, 1.0 / (1.0 + exp(-m.z)) AS p
+FROM ({LIBSVM_ROWS_SQL}) r JOIN ({_MARGINS_SQL}) m ON r.i = m.i
+"""
