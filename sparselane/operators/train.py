@@ -28,6 +28,7 @@ same folder resumes after the last saved iteration.
 from __future__ import annotations
 
 import math
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Callable
 
@@ -248,6 +249,16 @@ def dense_frame(spark: SparkSession, values: np.ndarray, name: str, offset: int
     return spark.createDataFrame(table.to_pandas(), schema)
 
 
+@contextmanager
+def training_frame(examples: DataFrame):
+    """Cache (label, features) for the length of a fit, then release it."""
+    data = examples.select("label", F.col("features").cast(FEATURE_TYPE)).persist()
+    try:
+        yield data
+    finally:
+        data.unpersist()
+
+
 def fit_momentum(
     examples: DataFrame,
     width: int,
@@ -268,37 +279,51 @@ def fit_momentum(
     and a later call resumes after the last saved iteration; `stop_after`
     ends the run early after that iteration, as an interrupted run would.
     """
+    with training_frame(examples) as data:
+        return _momentum_loop(
+            data, data.count(), width, iterations, schedule, momentum, l2,
+            initial, state_dir, stop_after,
+        )
+
+
+def _momentum_loop(
+    data: DataFrame,
+    n: int,
+    width: int,
+    iterations: int,
+    schedule: Schedule,
+    momentum: float,
+    l2: float,
+    initial: dict[int, float] | None,
+    state_dir: str | None,
+    stop_after: int | None,
+) -> MomentumModel:
     if width > DENSE_LIMIT:
         raise ValueError(
             f"{width} weights exceed the dense limit {DENSE_LIMIT}; use fit_momentum_table"
         )
-    spark = examples.sparkSession
-    data = examples.select("label", F.col("features").cast(FEATURE_TYPE)).persist()
-    try:
-        n = data.count()
-        w = np.zeros(width)
-        v = np.zeros(width)
-        for j, value in (initial or {}).items():
-            w[j] = value
-        losses: list[tuple[int, float]] = []
-        start = last_saved_iteration(spark, state_dir)
-        if start > 0:
-            w, v, _ = _load_dense(spark, state_dir, start, width)
-            losses = [
-                (r["iteration"], r["loss"])
-                for r in saved_losses(spark, state_dir).orderBy("iteration").collect()
-            ]
-        last = iterations if stop_after is None else min(iterations, stop_after)
-        for t in range(start + 1, last + 1):
-            result = gradient_pass(data, w)
-            losses.append((t, result.loss / n))
-            v = momentum * v + (result.gradient + l2 * w) / n
-            w = w - schedule(t) * v
-            if state_dir is not None:
-                _save_dense(spark, state_dir, t, w, v, result.loss / n)
-        return MomentumModel(weights=w, losses=losses, iterations_run=last)
-    finally:
-        data.unpersist()
+    spark = data.sparkSession
+    w = np.zeros(width)
+    v = np.zeros(width)
+    for j, value in (initial or {}).items():
+        w[j] = value
+    losses: list[tuple[int, float]] = []
+    start = last_saved_iteration(spark, state_dir)
+    if start > 0:
+        w, v, _ = _load_dense(spark, state_dir, start, width)
+        losses = [
+            (r["iteration"], r["loss"])
+            for r in saved_losses(spark, state_dir).orderBy("iteration").collect()
+        ]
+    last = iterations if stop_after is None else min(iterations, stop_after)
+    for t in range(start + 1, last + 1):
+        result = gradient_pass(data, w)
+        losses.append((t, result.loss / n))
+        v = momentum * v + (result.gradient + l2 * w) / n
+        w = w - schedule(t) * v
+        if state_dir is not None:
+            _save_dense(spark, state_dir, t, w, v, result.loss / n)
+    return MomentumModel(weights=w, losses=losses, iterations_run=last)
 
 
 # ---------------------------------------------------------------- gradient descent with L2
@@ -328,29 +353,51 @@ def fit_sgd(
     norm below tolerance·max(‖θ‖, 1). `width` is the number of weights;
     examples carry written (1-based) ids 1..width.
     """
-    data = examples.select("label", F.col("features").cast(FEATURE_TYPE)).persist()
-    try:
-        n = data.count()
-        w = np.zeros(width + 1)
-        b = float(initial_intercept)
-        ran = 0
-        for t in range(1, iterations + 1):
-            result = gradient_pass(data, w, intercept=b)
-            g = result.gradient / n
-            gb = result.residual / n
-            rate = step / math.sqrt(t)
-            shrink = 1.0 - rate * l2
-            new_w = w * shrink - rate * g
-            new_b = b * shrink - rate * gb
-            new_w[0] = 0.0
-            diff = math.sqrt(float(np.sum((new_w - w) ** 2)) + (new_b - b) ** 2)
-            norm = math.sqrt(float(np.sum(new_w**2)) + new_b**2)
-            w, b, ran = new_w, new_b, t
-            if t > 1 and diff < tolerance * max(norm, 1.0):
-                break
-        return SGDModel(weights=w, intercept=b, iterations_run=ran)
-    finally:
-        data.unpersist()
+    with training_frame(examples) as data:
+        return _sgd_loop(data, data.count(), width, iterations, step, l2, initial_intercept, tolerance)
+
+
+def _sgd_loop(data, n, width, iterations, step, l2, initial_intercept, tolerance) -> SGDModel:
+    w = np.zeros(width + 1)
+    b = float(initial_intercept)
+    ran = 0
+    for t in range(1, iterations + 1):
+        result = gradient_pass(data, w, intercept=b)
+        g = result.gradient / n
+        gb = result.residual / n
+        rate = step / math.sqrt(t)
+        shrink = 1.0 - rate * l2
+        new_w = w * shrink - rate * g
+        new_b = b * shrink - rate * gb
+        new_w[0] = 0.0
+        diff = math.sqrt(float(np.sum((new_w - w) ** 2)) + (new_b - b) ** 2)
+        norm = math.sqrt(float(np.sum(new_w**2)) + new_b**2)
+        w, b, ran = new_w, new_b, t
+        if t > 1 and diff < tolerance * max(norm, 1.0):
+            break
+    return SGDModel(weights=w, intercept=b, iterations_run=ran)
+
+
+def fit_sgd_examples(examples: DataFrame, iterations: int = 10, **options) -> SGDModel:
+    """`fit_sgd` on the examples whose label is exactly 0 or 1.
+
+    The width is the largest written id over all examples (ids are used
+    0-based, so id 0 fails the job, as does an id beyond 32 bits). The
+    examples are cached once for the profile and every iteration.
+    """
+    with training_frame(examples) as data:
+        prof = profile(data)
+        if prof.min_id is not None and prof.min_id < 1:
+            raise ValueError("feature id 0 has no 0-based index")
+        if prof.max_id is not None and prof.max_id > np.iinfo(np.int32).max:
+            raise ValueError("feature ids must fit in 32 bits")
+        width = 1 if prof.max_id is None else prof.max_id
+        rows = data.filter(F.col("label").isin(0.0, 1.0))
+        return _sgd_loop(
+            rows, rows.count(), width, iterations,
+            options.get("step", 1.0), options.get("l2", 0.1),
+            options.get("initial_intercept", 1.0), options.get("tolerance", 0.001),
+        )
 
 
 # ---------------------------------------------------------------- distributed weights
@@ -459,6 +506,7 @@ class Profile:
     n: int
     label_sum: float
     max_id: int | None
+    min_id: int | None = None
 
     @property
     def label_mean(self) -> float:
@@ -471,8 +519,14 @@ def profile(examples: DataFrame) -> Profile:
         F.count(F.lit(1)).alias("n"),
         F.sum("label").alias("s"),
         F.max(F.array_max(F.col("features.j"))).alias("m"),
+        F.min(F.array_min(F.col("features.j"))).alias("lo"),
     ).first()
-    return Profile(int(row["n"]), float(row["s"] or 0.0), None if row["m"] is None else int(row["m"]))
+    return Profile(
+        int(row["n"]),
+        float(row["s"] or 0.0),
+        None if row["m"] is None else int(row["m"]),
+        None if row["lo"] is None else int(row["lo"]),
+    )
 
 
 def prior_log_odds_value(mean: float) -> float:
@@ -507,14 +561,16 @@ def fit_decay(
 ) -> MomentumModel:
     """Momentum descent, 1/√t rate by default, L2 0.1, no intercept.
 
-    Weights cover ids 0..m for the largest written id m.
+    Weights cover ids 0..m for the largest written id m. The examples are
+    cached once; the profile pass that finds n and m fills the cache.
     """
-    prof = profile(examples)
-    width = 1 if prof.max_id is None else prof.max_id + 1
-    return fit_momentum(
-        examples, width, iterations, schedule or inverse_sqrt_rate(1.0), momentum, l2,
-        state_dir=state_dir, stop_after=stop_after,
-    )
+    with training_frame(examples) as data:
+        prof = profile(data)
+        width = 1 if prof.max_id is None else prof.max_id + 1
+        return _momentum_loop(
+            data, prof.n, width, iterations, schedule or inverse_sqrt_rate(1.0), momentum, l2,
+            None, state_dir, stop_after,
+        )
 
 
 def fit_bias(
@@ -530,11 +586,11 @@ def fit_bias(
 
     Rate 1 by default, momentum 0.8, no L2. Weights cover ids 0..m.
     """
-    biased = with_bias_entry(examples)
-    prof = profile(biased)
-    width = 1 if prof.max_id is None else prof.max_id + 1
-    prior = prior_log_odds_value(prof.label_mean)
-    return fit_momentum(
-        biased, width, iterations, schedule or constant_rate(1.0), momentum, l2,
-        initial={0: prior}, state_dir=state_dir, stop_after=stop_after,
-    )
+    with training_frame(with_bias_entry(examples)) as data:
+        prof = profile(data)
+        width = 1 if prof.max_id is None else prof.max_id + 1
+        prior = prior_log_odds_value(prof.label_mean)
+        return _momentum_loop(
+            data, prof.n, width, iterations, schedule or constant_rate(1.0), momentum, l2,
+            {0: prior}, state_dir, stop_after,
+        )

@@ -13,11 +13,11 @@ from sparselane.sources import libsvm, tsv
 
 
 def svm_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "svm_lines").select("file", "line_no", "line")
+    return read_table(spark, tables_dir, "svm_lines", spread=True).select("file", "line_no", "line")
 
 
 def tsv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "tsv_lines").select("file", "line_no", "line")
+    return read_table(spark, tables_dir, "tsv_lines", spread=True).select("file", "line_no", "line")
 
 
 def examples(spark: SparkSession, tables_dir: str) -> DataFrame:

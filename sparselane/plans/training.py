@@ -7,13 +7,12 @@ the shared checkpoint folder and returns the table read back.
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparselane.functions.numeric import sigmoid
 from sparselane.operators import train
-from sparselane.operators.linalg import zero_weights
+from sparselane.operators.linalg import bounded_broadcast, zero_weights
 from sparselane.plans.ingest import examples, libsvm_rows
 from sparselane.session import new_folder
 from sparselane.sources import libsvm
@@ -99,7 +98,7 @@ def bias_train_and_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = train.with_bias_entry(libsvm_rows(spark, tables_dir))
     entries = rows.select("i", "label", F.inline("features"))
     scored = (
-        entries.join(F.broadcast(weights) if model.weights.size <= train.DENSE_LIMIT else weights, "j", "left")
+        entries.join(bounded_broadcast(weights), "j", "left")
         .groupBy("i", "label")
         .agg(F.sum(F.coalesce(F.col("x") * F.col("weight"), F.lit(0.0))).alias("z"))
         .select("i", "label", "z", sigmoid(F.col("z")).alias("p"))
@@ -110,19 +109,6 @@ def bias_train_and_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- gradient descent with intercept
 
 
-def _sgd_rows(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, int]:
-    """Examples with labels exactly 0 or 1, and the zero-based width of all examples."""
-    data = examples(spark, tables_dir)
-    prof = train.profile(data)
-    if prof.max_id is not None and prof.max_id > np.iinfo(np.int32).max:
-        raise ValueError("feature ids must fit in 32 bits")
-    zero = data.filter(F.exists("features", lambda e: e["j"] < 1))
-    if zero.limit(1).count() > 0:
-        raise ValueError("feature id 0 has no 0-based index")
-    width = 1 if prof.max_id is None else prof.max_id
-    return data.filter(F.col("label").isin(0.0, 1.0)), width
-
-
 def _sgd_frame(spark: SparkSession, model: train.SGDModel, with_iterations: bool) -> DataFrame:
     weights = model.weights.copy()
     weights[0] = model.intercept
@@ -135,30 +121,26 @@ def _sgd_frame(spark: SparkSession, model: train.SGDModel, with_iterations: bool
 
 def sgd_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten gradient steps with L2 0.1; j = written id, j = 0 the intercept."""
-    rows, width = _sgd_rows(spark, tables_dir)
-    model = train.fit_sgd(rows, width, iterations=10)
+    model = train.fit_sgd_examples(examples(spark, tables_dir), iterations=10)
     return _write_back(_sgd_frame(spark, model, False), "sgd-model")
 
 
 def sgd_until_converged(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gradient descent up to 200 steps; j = −1 holds the iterations run."""
-    rows, width = _sgd_rows(spark, tables_dir)
-    model = train.fit_sgd(rows, width, iterations=200)
+    model = train.fit_sgd_examples(examples(spark, tables_dir), iterations=200)
     return _sgd_frame(spark, model, True)
 
 
 def sgd_intercept(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The intercept of the ten-step gradient-descent model."""
-    rows, width = _sgd_rows(spark, tables_dir)
-    model = train.fit_sgd(rows, width, iterations=10)
+    model = train.fit_sgd_examples(examples(spark, tables_dir), iterations=10)
     return spark.createDataFrame([(float(model.intercept),)], "intercept double")
 
 
 # ---------------------------------------------------------------- distributed weights
 
 
-def _distributed_inputs(spark: SparkSession, tables_dir: str):
-    rows = libsvm_rows(spark, tables_dir)
+def _distributed_inputs(rows: DataFrame):
     cells = libsvm.to_coo(rows)
     labels = rows.select("i", "label")
     prof = rows.agg(
@@ -179,21 +161,25 @@ def distributed_fit(
     With `original`, the divisor is the largest row id and the weights cover
     ids 0..m−1, so feature m is never learned.
     """
-    cells, labels, prof = _distributed_inputs(spark, tables_dir)
-    m = 0 if prof["m"] is None else int(prof["m"])
-    if original:
-        divisor = 0 if prof["max_i"] is None else int(prof["max_i"])
-        if divisor == 0:
-            raise ValueError("the largest row id is 0, so the original divisor is 0")
-        width = m
-    else:
-        divisor = int(prof["n"])
-        width = m + 1
-    state = zero_weights(spark, width)
-    result = train.fit_momentum_table(
-        cells, labels, state, steps, train.constant_rate(0.1),
-        momentum=0.0, l2=0.0, divisor=divisor, state_dir=state_dir, stop_after=stop_after,
-    )
+    rows = libsvm_rows(spark, tables_dir).persist()
+    try:
+        cells, labels, prof = _distributed_inputs(rows)
+        m = 0 if prof["m"] is None else int(prof["m"])
+        if original:
+            divisor = 0 if prof["max_i"] is None else int(prof["max_i"])
+            if divisor == 0:
+                raise ValueError("the largest row id is 0, so the original divisor is 0")
+            width = m
+        else:
+            divisor = int(prof["n"])
+            width = m + 1
+        state = zero_weights(spark, width)
+        result = train.fit_momentum_table(
+            cells, labels, state, steps, train.constant_rate(0.1),
+            momentum=0.0, l2=0.0, divisor=divisor, state_dir=state_dir, stop_after=stop_after,
+        )
+    finally:
+        rows.unpersist()
     return result.select("j", "weight")
 
 

@@ -16,9 +16,23 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table `name` stored under `tables_dir`."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read one Parquet table `name` stored under `tables_dir`.
+
+    With `spread`, a scan that yields fewer partitions than the session's
+    default parallelism (one small file, one row group) is spread round
+    robin over that many partitions, so parsing and every later pass use
+    all cores. Large inputs already split into many partitions and skip
+    this shuffle.
+    """
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spread_partitions(df) if spread else df
+
+
+def spread_partitions(df: DataFrame, minimum: int | None = None) -> DataFrame:
+    """Repartition round robin when `df` has fewer than `minimum` partitions."""
+    target = minimum or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -73,4 +87,5 @@ __all__ = [
     "new_folder",
     "read_table",
     "shared_dir",
+    "spread_partitions",
 ]

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparselane.functions.numeric import DECIMAL, NON_NEGATIVE_INTEGER, is_finite
+from sparselane.functions.numeric import DECIMAL, NON_NEGATIVE_INTEGER
 
 FEATURE_TYPE = T.ArrayType(
     T.StructType([T.StructField("j", T.LongType()), T.StructField("x", T.DoubleType())])
@@ -33,7 +33,6 @@ FEATURE_TYPE = T.ArrayType(
 # a rank inside the block, so no window ever holds more than this many rows.
 NUMBERING_BLOCK = 1 << 20
 
-_TOKEN_PATTERN = rf"^{NON_NEGATIVE_INTEGER}:{DECIMAL}$"
 _LABEL_PATTERN = rf"^{DECIMAL}$"
 
 
@@ -76,8 +75,9 @@ def is_blank(line: Column) -> Column:
     return line.rlike(r"^\s*$")
 
 
-def _tokens(line: Column) -> Column:
-    return F.split(F.trim(line), " +")
+# A valid entry with the spaces before it: the id, a colon and a decimal
+# value, followed by a space or the end of the line.
+_ENTRY = rf"(?:^| +){NON_NEGATIVE_INTEGER}:{DECIMAL}(?= |$)"
 
 
 def parse_libsvm(lines: DataFrame) -> DataFrame:
@@ -85,33 +85,42 @@ def parse_libsvm(lines: DataFrame) -> DataFrame:
 
     Returns file, line_no, line, reason, label and features; reason is null
     for a valid line, and label and features are null for an invalid one.
-    """
-    tokens = F.col("_tokens")
-    head = F.get(tokens, 0)
-    rest = F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0)))
-    label = head.try_cast("double")
-
-    def good_token(t: Column) -> Column:
-        j = F.substring_index(t, ":", 1).try_cast("bigint")
-        x = F.substring_index(t, ":", -1).try_cast("double")
-        return F.coalesce(t.rlike(_TOKEN_PATTERN) & j.isNotNull() & is_finite(x), F.lit(False))
 
+    Every step is a code-generated Spark expression, with no per-token
+    lambda: the entries are checked by deleting every well-formed entry
+    and testing that nothing but spaces is left, then ids and values are
+    pulled out with two regex extractions and cast as whole arrays. An id
+    beyond 64 bits or a value beyond the double range fails its cast and
+    makes the line a bad token.
+    """
+    text = F.trim(F.col("line"))
+    gap = F.instr(text, " ")
+    head = F.when(gap > 0, F.substring_index(text, " ", 1)).otherwise(text)
+    rest = F.when(gap > 0, F.expr("substr(trim(line), instr(trim(line), ' ') + 1)")).otherwise(F.lit(""))
+    staged = lines.filter(~is_blank(F.col("line"))).select(
+        "file", "line_no", "line", head.alias("_head"), rest.alias("_rest")
+    )
+    label = F.col("_head").try_cast("double")
+    ids = F.regexp_extract_all(F.col("_rest"), F.lit(r"(?:^| )([0-9]+):"), 1).try_cast("array<bigint>")
+    values = F.regexp_extract_all(F.col("_rest"), F.lit(r":(\S+)"), 1).try_cast("array<double>")
+    leftover = F.regexp_replace(F.col("_rest"), _ENTRY, "")
+    numbers_fit = (
+        (F.size(F.array_compact(F.col("_ids"))) == F.size(F.col("_ids")))
+        & (F.size(F.array_compact(F.col("_values"))) == F.size(F.col("_values")))
+        & ~F.array_contains(F.col("_values"), F.lit(float("inf")))
+        & ~F.array_contains(F.col("_values"), F.lit(float("-inf")))
+    )
     reason = (
-        F.when(~F.coalesce(head.rlike(_LABEL_PATTERN), F.lit(False)), F.lit("bad_label"))
+        F.when(~F.col("_head").rlike(_LABEL_PATTERN), F.lit("bad_label"))
         .when((label < 0.0) | (label > 1.0), F.lit("label_range"))
-        .when(~F.forall(rest, good_token), F.lit("bad_token"))
-    )
-    features = F.transform(
-        rest,
-        lambda t: F.struct(
-            F.substring_index(t, ":", 1).try_cast("bigint").alias("j"),
-            F.substring_index(t, ":", -1).try_cast("double").alias("x"),
-        ),
+        .when(~leftover.rlike("^ *$"), F.lit("bad_token"))
+        .when(~F.coalesce(numbers_fit, F.lit(False)), F.lit("bad_token"))
     )
     valid = F.col("reason").isNull()
+    features = F.arrays_zip(F.col("_ids"), F.col("_values")).cast(FEATURE_TYPE)
     return (
-        lines.filter(~is_blank(F.col("line")))
-        .select("file", "line_no", "line", _tokens(F.col("line")).alias("_tokens"))
+        staged.withColumn("_ids", ids)
+        .withColumn("_values", values)
         .withColumn("reason", reason)
         .select(
             "file",
@@ -119,7 +128,7 @@ def parse_libsvm(lines: DataFrame) -> DataFrame:
             "line",
             "reason",
             F.when(valid, label).alias("label"),
-            F.when(valid, features).cast(FEATURE_TYPE).alias("features"),
+            F.when(valid, features).alias("features"),
         )
     )
 
