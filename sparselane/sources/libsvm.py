@@ -118,18 +118,19 @@ def parse_libsvm(lines: DataFrame) -> DataFrame:
     )
     valid = F.col("reason").isNull()
     features = F.arrays_zip(F.col("_ids"), F.col("_values")).cast(FEATURE_TYPE)
+    parsed = F.struct(
+        F.col("reason"),
+        F.when(valid, label).alias("label"),
+        F.when(valid, features).alias("features"),
+    )
+    # Emitting the parsed fields through a one-row generator keeps them
+    # computed once: filters on `reason` stay above the generator instead
+    # of being pushed below it with the regular expressions copied in.
     return (
         staged.withColumn("_ids", ids)
         .withColumn("_values", values)
         .withColumn("reason", reason)
-        .select(
-            "file",
-            "line_no",
-            "line",
-            "reason",
-            F.when(valid, label).alias("label"),
-            F.when(valid, features).alias("features"),
-        )
+        .select("file", "line_no", "line", F.inline(F.array(parsed)))
     )
 
 
