@@ -97,3 +97,55 @@ def test_sgd_trainer(tiny, limit, ran, intercept, expected):
     assert model.iterations_run == ran
     assert model.intercept == pytest.approx(intercept, abs=1e-8)
     np.testing.assert_allclose(model.weights[1:], expected, atol=1e-8)
+
+
+def test_decay_resume_matches_unbroken_run(spark, tiny, tmp_path):
+    state = str(tmp_path / "decay-state")
+    full = train.fit_decay(tiny)
+    first = train.fit_decay(tiny, state_dir=state, stop_after=4)
+    assert first.iterations_run == 4
+    resumed = train.fit_decay(tiny, state_dir=state)
+    np.testing.assert_allclose(resumed.weights, full.weights, atol=1e-12)
+    assert [t for t, _ in resumed.losses] == list(range(1, 11))
+    np.testing.assert_allclose([v for _, v in resumed.losses], [v for _, v in full.losses], atol=1e-12)
+
+
+def test_bias_resume_matches_unbroken_run(spark, tiny, tmp_path):
+    state = str(tmp_path / "bias-state")
+    full = train.fit_bias(tiny, iterations=12)
+    train.fit_bias(tiny, iterations=12, state_dir=state, stop_after=5)
+    resumed = train.fit_bias(tiny, iterations=12, state_dir=state)
+    np.testing.assert_allclose(resumed.weights, full.weights, atol=1e-12)
+    assert train.last_saved_iteration(spark, state) == 12
+
+
+def test_distributed_resume_matches_unbroken_run(spark, tmp_path):
+    lines = lines_frame(spark, TINY)
+    rows = libsvm.read_libsvm_rows(lines)
+    cells, labels = libsvm.to_coo(rows), rows.select("i", "label")
+    state = str(tmp_path / "table-state")
+    start = zero_weights(spark, 5)
+
+    def run(**kw):
+        out = train.fit_momentum_table(cells, labels, start, 3, train.constant_rate(0.1), divisor=5, **kw)
+        return {r["j"]: r["weight"] for r in out.collect()}
+
+    full = run()
+    run(state_dir=state, stop_after=1)
+    resumed = run(state_dir=state)
+    assert resumed == pytest.approx(full)
+
+
+def test_bias_rejects_feature_zero(spark):
+    ex = libsvm.examples_unnumbered(lines_frame(spark, ["1 0:1 2:1", "0 2:1"]))
+    with pytest.raises(Exception):
+        train.fit_bias(ex, iterations=1)
+
+
+def test_extreme_margins_stay_finite(spark):
+    # made-up rows whose margins reach ±800 after one large step
+    ex = libsvm.examples_unnumbered(lines_frame(spark, ["1 1:800", "0 2:800", "1"]))
+    w = np.array([0.0, 1.0, 1.0])
+    result = train.gradient_pass(ex.select("label", "features"), w)
+    assert math.isfinite(result.loss)
+    assert result.loss == pytest.approx(800.0 + math.log(2.0), rel=1e-9)
