@@ -42,7 +42,6 @@ from pyspark.sql import types as T
 
 from sparselane.functions.numeric import LN2, sigmoid
 from sparselane.functions.numeric import log_loss_nats as loss_expr
-from sparselane.operators.linalg import BROADCAST_ROW_LIMIT, bounded_broadcast
 from sparselane.sources.libsvm import FEATURE_TYPE
 
 # Widest weight vector held on the driver and broadcast to tasks (8 bytes
@@ -432,7 +431,6 @@ def fit_momentum_table(
     divisor: float | None = None,
     state_dir: str | None = None,
     stop_after: int | None = None,
-    broadcast_limit: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Momentum descent with weights as a table; returns (j, weight, velocity).
 
@@ -444,6 +442,12 @@ def fit_momentum_table(
     number of examples. Each new state is written under `state_dir` (or a
     fresh folder in the shared checkpoint folder) and read back, so plans
     never grow and a lost executor only recomputes one step.
+
+    The weights are never gathered in one place: every join is a
+    sort-merge join. Cells and labels are cached hash-partitioned by row
+    id, so the margin, residual and gradient joins need no shuffle of the
+    cells; the weight join shuffles by feature id, where adaptive execution
+    splits a feature present in most rows across tasks.
     """
     from sparselane.session import new_folder
 
@@ -466,19 +470,19 @@ def fit_momentum_table(
     last = iterations if stop_after is None else min(iterations, stop_after)
     try:
         for t in range(start + 1, last + 1):
-            weights = bounded_broadcast(current.select("j", F.col("weight").alias("_w")), broadcast_limit)
+            weights = current.select("j", F.col("weight").alias("_w"))
             margins = (
-                cached_cells.join(weights, "j")
+                cached_cells.join(weights.hint("merge"), "j")
                 .groupBy("i")
                 .agg(F.sum(F.col("x") * F.col("_w")).alias("z"))
             )
-            scored = cached_labels.join(margins, "i", "left").select(
+            scored = cached_labels.join(margins.hint("merge"), "i", "left").select(
                 "i", "label", F.coalesce(F.col("z"), F.lit(0.0)).alias("z")
             )
             loss = scored.agg(F.avg(loss_expr(F.col("z"), F.col("label"))).alias("loss"))
             delta = scored.select("i", (sigmoid(F.col("z")) - F.col("label")).alias("_d"))
             grad = (
-                cached_cells.join(delta, "i")
+                cached_cells.join(delta.hint("merge"), "i")
                 .groupBy("j")
                 .agg(F.sum(F.col("x") * F.col("_d")).alias("_g"))
             )
@@ -486,7 +490,7 @@ def fit_momentum_table(
                 F.coalesce(F.col("_g"), F.lit(0.0)) + F.lit(l2) * F.col("weight")
             ) / F.lit(n)
             stepped = (
-                current.join(grad, "j", "left")
+                current.join(grad.hint("merge"), "j", "left")
                 .select("j", "weight", velocity.alias("velocity"))
                 .select(
                     F.lit(t).cast("int").alias("iteration"),
