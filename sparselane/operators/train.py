@@ -195,7 +195,7 @@ def _save_dense(spark, state_dir, t, w, v, loss, intercept=None):
         "loss": np.concatenate([np.full(w.size, np.nan), [loss]]),
     }
     table = pa.table(cols)
-    spark.createDataFrame(table.to_pandas(), STATE_SCHEMA).write.mode("append").partitionBy(
+    spark.createDataFrame(table, STATE_SCHEMA).write.mode("append").partitionBy(
         "iteration"
     ).parquet(state_dir)
 
@@ -245,7 +245,7 @@ def dense_frame(spark: SparkSession, values: np.ndarray, name: str, offset: int
     """A (j, name) DataFrame from a driver-side array; j = index + offset."""
     table = pa.table({"j": np.arange(values.size, dtype=np.int64) + offset, name: values})
     schema = T.StructType([T.StructField("j", T.LongType()), T.StructField(name, T.DoubleType())])
-    return spark.createDataFrame(table.to_pandas(), schema)
+    return spark.createDataFrame(table, schema)
 
 
 # Input splits merged into one training partition. Each training task sends
