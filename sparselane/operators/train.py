@@ -225,13 +225,20 @@ def _load_dense(spark, state_dir, t, width):
 
 @dataclass
 class MomentumModel:
-    """Fitted weights (index = feature id) and the loss at each iteration's start."""
+    """Fitted weights and the loss (nats) at the start of each iteration.
 
-    weights: np.ndarray
+    Narrow models hold the weights as an array indexed by feature id; wide
+    models, trained with the weights as a table, hold that table instead.
+    """
+
+    weights: np.ndarray | None
     losses: list[tuple[int, float]] = field(default_factory=list)  # (iteration, nats)
     iterations_run: int = 0
+    table: DataFrame | None = None
 
     def weights_frame(self, spark: SparkSession) -> DataFrame:
+        if self.table is not None:
+            return self.table.select("j", "weight")
         return dense_frame(spark, self.weights, "weight")
 
     def loss_frame(self, spark: SparkSession, bits: bool = False) -> DataFrame:
@@ -255,15 +262,46 @@ def dense_frame(spark: SparkSession, values: np.ndarray, name: str, offset: int
 SPLITS_PER_TRAINING_PARTITION = 8
 
 
+def _momentum_table_fallback(
+    data, n, width, iterations, schedule, momentum, l2, initial, state_dir, stop_after
+) -> MomentumModel:
+    """The momentum rule with weights as a table, for models wider than `DENSE_LIMIT`."""
+    if not {"file", "line_no"} <= set(data.columns):
+        raise ValueError(
+            f"{width} weights exceed the dense limit {DENSE_LIMIT}; the examples need "
+            "file and line_no columns to train with weights as a table"
+        )
+    spark = data.sparkSession
+    key = F.struct("file", "line_no").alias("i")
+    cells = data.select(key, F.inline("features"))
+    labels = data.select(key, "label")
+    start = spark.range(0, width).select(F.col("id").alias("j"))
+    weight = F.lit(0.0)
+    for j, value in (initial or {}).items():
+        weight = F.when(F.col("j") == j, F.lit(float(value))).otherwise(weight)
+    state = start.select("j", weight.alias("weight"), F.lit(0.0).alias("velocity"))
+    from sparselane.session import new_folder
+
+    folder = state_dir or new_folder(spark, "momentum-state")
+    table = fit_momentum_table(
+        cells, labels, state, iterations, schedule, momentum=momentum, l2=l2,
+        divisor=n, state_dir=folder, stop_after=stop_after,
+    )
+    losses = [(r["iteration"], r["loss"]) for r in saved_losses(spark, folder).orderBy("iteration").collect()]
+    return MomentumModel(weights=None, losses=losses, iterations_run=len(losses), table=table)
+
+
 @contextmanager
 def training_frame(examples: DataFrame):
     """Cache (label, features) for the length of a fit, then release it.
 
     Splits are merged without a shuffle down to one partition per
     `SPLITS_PER_TRAINING_PARTITION` splits, never below the session's
-    default parallelism.
+    default parallelism. `file` and `line_no` are kept when present; they
+    key the rows if the model is too wide for the driver.
     """
-    data = examples.select("label", F.col("features").cast(FEATURE_TYPE))
+    keys = [c for c in ("file", "line_no") if c in examples.columns]
+    data = examples.select(*keys, "label", F.col("features").cast(FEATURE_TYPE))
     current = data.rdd.getNumPartitions()
     floor = data.sparkSession.sparkContext.defaultParallelism
     target = max(floor, -(-current // SPLITS_PER_TRAINING_PARTITION))
@@ -316,8 +354,8 @@ def _momentum_loop(
     stop_after: int | None,
 ) -> MomentumModel:
     if width > DENSE_LIMIT:
-        raise ValueError(
-            f"{width} weights exceed the dense limit {DENSE_LIMIT}; use fit_momentum_table"
+        return _momentum_table_fallback(
+            data, n, width, iterations, schedule, momentum, l2, initial, state_dir, stop_after
         )
     spark = data.sparkSession
     w = np.zeros(width)

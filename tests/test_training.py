@@ -149,3 +149,21 @@ def test_extreme_margins_stay_finite(spark):
     result = train.gradient_pass(ex.select("label", "features"), w)
     assert math.isfinite(result.loss)
     assert result.loss == pytest.approx(800.0 + math.log(2.0), rel=1e-9)
+
+
+def test_wide_model_falls_back_to_the_weight_table(tiny, monkeypatch):
+    narrow = train.fit_decay(tiny, iterations=3)
+    monkeypatch.setattr(train, "DENSE_LIMIT", 2)
+    wide = train.fit_decay(tiny, iterations=3)
+    assert wide.weights is None
+    got = {r["j"]: r["weight"] for r in wide.table.collect()}
+    np.testing.assert_allclose([got[j] for j in range(5)], narrow.weights, atol=1e-12)
+    np.testing.assert_allclose([v for _, v in wide.losses], [v for _, v in narrow.losses], atol=1e-12)
+
+
+def test_wide_bias_model_matches(tiny, monkeypatch):
+    narrow = train.fit_bias(tiny, iterations=3)
+    monkeypatch.setattr(train, "DENSE_LIMIT", 2)
+    wide = train.fit_bias(tiny, iterations=3)
+    got = {r["j"]: r["weight"] for r in wide.table.collect()}
+    np.testing.assert_allclose([got[j] for j in range(5)], narrow.weights, atol=1e-12)
