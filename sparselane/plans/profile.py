@@ -33,6 +33,10 @@ def per_feature_moments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.feature_moments(examples(spark, tables_dir))
 
 
+def per_day_feature_moments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.feature_moments_by_day(examples(spark, tables_dir))
+
+
 def distinct_feature_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.approx_distinct_features(examples(spark, tables_dir))
 
@@ -79,3 +83,16 @@ SELECT j, count(*)::BIGINT AS count, sum(v) / n.n AS mean,
        ELSE sqrt(greatest((sum(v * v) - sum(v) * sum(v) / n.n) / (n.n - 1), 0)) END AS std
 FROM per, n GROUP BY j, n.n
 """
+
+FEATURE_MOMENTS_BY_DAY_SQL = f"""
+WITH rows AS (
+  SELECT i, regexp_extract(file, '(?:^|/)day=([^/]+)/', 1) AS day, features FROM ({_ROWS})
+), per AS (
+  SELECT day, i, e.j AS j, sum(e.x) AS v FROM (SELECT day, i, unnest(features) AS e FROM rows)
+  GROUP BY day, i, j
+), n AS (SELECT day, count(*) AS n FROM rows GROUP BY day)
+SELECT per.day, j, count(*)::BIGINT AS count, sum(v) / n.n AS mean,
+  CASE WHEN n.n <= 1 THEN 0.0
+       ELSE sqrt(greatest((sum(v * v) - sum(v) * sum(v) / n.n) / (n.n - 1), 0)) END AS std
+FROM per JOIN n ON per.day = n.day GROUP BY per.day, j, n.n
+"""
