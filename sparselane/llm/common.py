@@ -1,7 +1,9 @@
-"""Storage and row identity shared by the corpus operations."""
+"""Storage, row identity and text buffers shared by the corpus operations."""
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,3 +42,12 @@ def with_row(documents: DataFrame) -> DataFrame:
 def nulls_last(column: str) -> Column:
     """A struct that sorts by `column` with nulls after every value."""
     return F.struct(F.col(column).isNull().alias("missing"), F.col(column).alias("value"))
+
+
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all `texts` in a row, and where each text starts, with the end of the last."""
+    if not len(texts):
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
+    bounds = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]]
+    return data, bounds.astype(np.int64) - bounds[0]

@@ -258,12 +258,12 @@ def pack(
     return documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(of_partition, PIECES)
 
 
-def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """All documents in sequences of 2048 tokens, with a checksum of each piece's ids.
+def vocabulary_file(tokenizer_dir: str | None = None) -> str:
+    """The file `word_bpe_49k.json` in a folder, which the environment variable TOKENIZER_DIR names unless given."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
-    The vocabulary `word_bpe_49k.json` is read from `tokenizer_dir`, which is
-    the folder in the environment variable TOKENIZER_DIR unless given.
-    """
-    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = pack(read_table(spark, tables_dir, "documents"), vocabulary)
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in sequences of 2048 tokens, with a checksum of each piece's ids."""
+    pieces = pack(read_table(spark, tables_dir, "documents"), vocabulary_file())
     return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
