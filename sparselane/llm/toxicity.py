@@ -138,29 +138,23 @@ def features_of(texts: pa.Array) -> list[np.ndarray]:
     return np.split(keys & ((1 << FEATURE_BITS) - 1), cuts)
 
 
-def learn(labelled: DataFrame, texts_per_label: int = 2500, longest: int = 100_000) -> Model:
-    """Fit a model on a sample of `labelled` (text, label 0 or 1).
+def learn(documents: DataFrame, labels: DataFrame, texts_per_label: int = 2500, longest: int = 100_000) -> Model:
+    """Fit a model on a sample of `documents` (doc_id, text) with `labels` (doc_id, label 0 or 1).
 
-    About `texts_per_label` texts of each label are drawn, none above
-    `longest` bytes, so the sample has a fixed size. Rows without label are
-    left out.
+    About `texts_per_label` labels of each value are drawn, and texts above
+    `longest` bytes are left out, so the sample has a fixed size. It is sent to
+    the documents, which are read once and not moved.
     """
-    usable = labelled.where("label IN (0, 1)")
+    usable = labels.where("label IN (0, 1)")
     counts = {row["label"]: row["count"] for row in usable.groupBy("label").count().collect()}
     shares = {label: min(1.0, texts_per_label / count) for label, count in counts.items()}
-    sample = usable.sampleBy("label", shares, seed=7) if shares else usable
-    examples, labels = [], []
-    rows = sample.where(F.octet_length("text") <= longest).select("text", "label").toLocalIterator()
-    texts: list[str] = []
-    for row in rows:
-        texts.append(row["text"])
-        labels.append(row["label"])
-        if len(texts) == 200:
-            examples += features_of(pa.array(texts))
-            texts = []
-    if texts:
-        examples += features_of(pa.array(texts))
-    return fit(examples, labels)
+    drawn = usable.sampleBy("label", shares, seed=7) if shares else usable
+    sample = documents.where(F.octet_length("text") <= longest).join(F.broadcast(drawn), "doc_id")
+    rows = sample.select("text", "label").collect()
+    examples: list[np.ndarray] = []
+    for start in range(0, len(rows), 200):
+        examples += features_of(pa.array([row["text"] for row in rows[start : start + 200]]))
+    return fit(examples, [row["label"] for row in rows])
 
 
 def scores(weights: np.ndarray, intercept: float, texts: pa.Array) -> np.ndarray:
@@ -200,7 +194,7 @@ def documents_by_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     labels = read_table(spark, tables_dir, "labels").where(~held_out)
-    model = learn(documents.join(labels.select("doc_id", F.col("toxic").alias("label")), "doc_id"))
+    model = learn(documents, labels.select("doc_id", F.col("toxic").alias("label")))
     return toxicity(documents, model).select(
         "doc_id",
         held_out.alias("held_out"),

@@ -11,8 +11,9 @@ from .rows import ODD_TEXTS, documents
 def test_odd_rows(spark):
     # "grumph" stands for an insult here; it is made up.
     labelled = [(f"you are a grumph {n}", 1) for n in range(30)] + [(f"you are a friend {n}", 0) for n in range(90)]
-    table = spark.createDataFrame(labelled + [(None, 1), ("x", None)], "text string, label int")
-    model = toxicity.learn(table)
+    table = [(n, text, label) for n, (text, label) in enumerate(labelled + [(None, 1), ("x", None)])]
+    table = spark.createDataFrame(table, "doc_id bigint, text string, label int")
+    model = toxicity.learn(table.select("doc_id", "text"), table.select("doc_id", "label"))
     rows = toxicity.toxicity(documents(spark, ODD_TEXTS + [(20, "what a GRUMPH!")]), model).collect()
     assert all(0 <= r["toxicity"] <= 1 for r in rows)
     assert [r["doc_id"] for r in rows if r["toxicity"] >= 0.5] == [20]
@@ -22,7 +23,7 @@ def test_odd_rows(spark):
 
 
 def test_without_labels_every_score_is_one_half(spark):
-    model = toxicity.learn(spark.createDataFrame([], "text string, label int"))
+    model = toxicity.learn(documents(spark, ODD_TEXTS), spark.createDataFrame([], "doc_id bigint, label int"))
     assert {r["toxicity"] for r in toxicity.toxicity(documents(spark, ODD_TEXTS), model).collect()} == {0.5}
 
 
