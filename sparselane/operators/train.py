@@ -28,6 +28,7 @@ same folder resumes after the last saved iteration.
 from __future__ import annotations
 
 import math
+import uuid
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Callable
@@ -155,6 +156,7 @@ STATE_SCHEMA = T.StructType(
         T.StructField("weight", T.DoubleType()),
         T.StructField("velocity", T.DoubleType()),
         T.StructField("loss", T.DoubleType()),
+        T.StructField("save", T.StringType()),
     ]
 )
 
@@ -168,13 +170,21 @@ def _read_state(spark: SparkSession, state_dir: str | None) -> DataFrame | None:
         return None
 
 
-def last_saved_iteration(spark: SparkSession, state_dir: str | None) -> int:
-    """Largest iteration saved under `state_dir`, or 0 when nothing is saved."""
+def last_save(spark: SparkSession, state_dir: str | None, weights: int) -> tuple[int, DataFrame | None]:
+    """The largest iteration saved in full under `state_dir` and its rows, or 0 and None.
+
+    A complete save has a row for each of the `weights` and one for the
+    loss. One that was cut off has fewer and is passed over.
+    """
     state = _read_state(spark, state_dir)
     if state is None:
-        return 0
-    row = state.agg(F.max("iteration").alias("t")).first()
-    return 0 if row is None or row["t"] is None else int(row["t"])
+        return 0, None
+    saves = state.groupBy("iteration", "save").agg(F.count(F.lit(1)).alias("rows"))
+    row = saves.where(F.col("rows") == weights + 1).agg(F.max(F.struct("iteration", "save")).alias("last")).first()
+    if row["last"] is None:
+        return 0, None
+    last = row["last"]
+    return last["iteration"], state.where((F.col("iteration") == last["iteration"]) & (F.col("save") == last["save"]))
 
 
 def saved_losses(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -182,7 +192,7 @@ def saved_losses(spark: SparkSession, state_dir: str) -> DataFrame:
     state = _read_state(spark, state_dir)
     if state is None:
         return spark.createDataFrame([], "iteration int, loss double")
-    return state.filter(F.col("j") == -1).select("iteration", "loss")
+    return state.filter(F.col("j") == -1).groupBy("iteration").agg(F.max("loss").alias("loss"))
 
 
 def _save_dense(spark, state_dir, t, w, v, loss, intercept=None):
@@ -193,6 +203,7 @@ def _save_dense(spark, state_dir, t, w, v, loss, intercept=None):
         "weight": np.concatenate([w, [np.nan if intercept is None else intercept]]),
         "velocity": np.concatenate([v, [0.0]]),
         "loss": np.concatenate([np.full(w.size, np.nan), [loss]]),
+        "save": [uuid.uuid4().hex] * (w.size + 1),
     }
     table = pa.table(cols)
     spark.createDataFrame(table, STATE_SCHEMA).write.mode("append").partitionBy(
@@ -200,13 +211,8 @@ def _save_dense(spark, state_dir, t, w, v, loss, intercept=None):
     ).parquet(state_dir)
 
 
-def _load_dense(spark, state_dir, t, width):
-    rows = (
-        _read_state(spark, state_dir)
-        .filter(F.col("iteration") == t)
-        .select("j", "weight", "velocity", "loss")
-        .toArrow()
-    )
+def _load_dense(saved: DataFrame, width: int):
+    rows = saved.select("j", "weight", "velocity").toArrow()
     j = rows.column("j").to_numpy()
     wv = rows.column("weight").to_numpy(zero_copy_only=False)
     vv = rows.column("velocity").to_numpy(zero_copy_only=False)
@@ -266,13 +272,14 @@ def _momentum_table_fallback(
     data, n, width, iterations, schedule, momentum, l2, initial, state_dir, stop_after
 ) -> MomentumModel:
     """The momentum rule with weights as a table, for models wider than `DENSE_LIMIT`."""
-    if not {"file", "line_no"} <= set(data.columns):
-        raise ValueError(
-            f"{width} weights exceed the dense limit {DENSE_LIMIT}; the examples need "
-            "file and line_no columns to train with weights as a table"
-        )
+    from sparselane.session import cut_lineage
+
     spark = data.sparkSession
-    key = F.struct("file", "line_no").alias("i")
+    if {"file", "line_no"} <= set(data.columns):
+        key = F.struct("file", "line_no").alias("i")
+    else:  # number the rows once, so that a lost executor can't renumber them
+        data = cut_lineage(data.withColumn("_row", F.monotonically_increasing_id()))
+        key = F.col("_row").alias("i")
     cells = data.select(key, F.inline("features"))
     labels = data.select(key, "label")
     start = spark.range(0, width).select(F.col("id").alias("j"))
@@ -363,13 +370,11 @@ def _momentum_loop(
     for j, value in (initial or {}).items():
         w[j] = value
     losses: list[tuple[int, float]] = []
-    start = last_saved_iteration(spark, state_dir)
+    start, saved = last_save(spark, state_dir, width)
     if start > 0:
-        w, v, _ = _load_dense(spark, state_dir, start, width)
-        losses = [
-            (r["iteration"], r["loss"])
-            for r in saved_losses(spark, state_dir).orderBy("iteration").collect()
-        ]
+        w, v, _ = _load_dense(saved, width)
+        earlier = saved_losses(spark, state_dir).where(F.col("iteration") <= start)
+        losses = [(r["iteration"], r["loss"]) for r in earlier.orderBy("iteration").collect()]
     last = iterations if stop_after is None else min(iterations, stop_after)
     for t in range(start + 1, last + 1):
         result = gradient_pass(data, w)
@@ -502,12 +507,10 @@ def fit_momentum_table(
     cached_cells = stored.repartition(parts, "i").persist()
     cells_by_feature = stored.repartition(parts, "j").persist()
     cached_labels = labels.select("i", "label").repartition(parts, "i").persist()
-    start = last_saved_iteration(spark, state_dir)
     current = state.select("j", "weight", "velocity")
+    start, saved = last_save(spark, state_dir, state.count() if state_dir else 0)
     if start > 0:
-        current = _read_state(spark, state_dir).filter(F.col("iteration") == start).filter(
-            F.col("j") >= 0
-        ).select("j", "weight", "velocity")
+        current = saved.filter(F.col("j") >= 0).select("j", "weight", "velocity")
     last = iterations if stop_after is None else min(iterations, stop_after)
     try:
         for t in range(start + 1, last + 1):
@@ -548,11 +551,14 @@ def fit_momentum_table(
                 F.lit(None).cast("double").alias("velocity"),
                 "loss",
             )
-            stepped.unionByName(loss_row).write.mode("append").partitionBy("iteration").parquet(folder)
+            save = uuid.uuid4().hex
+            stepped.unionByName(loss_row).withColumn("save", F.lit(save)).write.mode("append").partitionBy(
+                "iteration"
+            ).parquet(folder)
             current = (
                 spark.read.schema(STATE_SCHEMA)
                 .parquet(folder)
-                .filter((F.col("iteration") == t) & (F.col("j") >= 0))
+                .filter((F.col("iteration") == t) & (F.col("save") == save) & (F.col("j") >= 0))
                 .select("j", "weight", "velocity")
             )
         return current

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sparselane.functions.numeric import sigmoid
 from sparselane.operators import scoring
-from sparselane.plans.ingest import LIBSVM_ROWS_SQL, libsvm_rows
+from sparselane.plans.ingest import LIBSVM_ROWS_SQL, examples, libsvm_quarantine, libsvm_rows
 from sparselane.session import new_folder, read_table
 
 
@@ -19,32 +19,42 @@ def example_margins(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.row_margins(libsvm_rows(spark, tables_dir), weight_table(spark, tables_dir))
 
 
+def keyed_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Examples named by file and line, for sums that need no row number."""
+    return examples(spark, tables_dir).select(F.struct("file", "line_no").alias("i"), "label", "features")
+
+
 def example_gradient(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scoring.row_gradient(libsvm_rows(spark, tables_dir), weight_table(spark, tables_dir))
+    return scoring.row_gradient(keyed_examples(spark, tables_dir), weight_table(spark, tables_dir))
 
 
 def example_loss_and_gradient(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scoring.loss_and_gradient(libsvm_rows(spark, tables_dir), weight_table(spark, tables_dir))
+    return scoring.loss_and_gradient(keyed_examples(spark, tables_dir), weight_table(spark, tables_dir))
 
 
 def example_log_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scoring.log_loss_nats(libsvm_rows(spark, tables_dir), weight_table(spark, tables_dir))
+    return scoring.log_loss_nats(keyed_examples(spark, tables_dir), weight_table(spark, tables_dir))
 
 
-def score_examples(examples: DataFrame, weights: DataFrame) -> DataFrame:
+def score_examples(rows: DataFrame, weights: DataFrame) -> DataFrame:
     """(i, file, line_no, label, z, p) for every example."""
-    margins = scoring.row_margins(examples, weights)
-    return examples.select("i", "file", "line_no", "label").join(margins, "i").select(
+    margins = scoring.row_margins(rows, weights)
+    return rows.select("i", "file", "line_no", "label").join(margins, "i").select(
         "i", "file", "line_no", "label", "z", sigmoid(F.col("z")).alias("p")
     )
 
 
 def score_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score every valid LIBSVM line, write the scored table and read it back."""
+    """Score every valid LIBSVM line and return the written scores."""
+    return score_lines_to(spark, tables_dir, new_folder(spark, "scores"))
+
+
+def score_lines_to(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
+    """Write `scores` and, for invalid lines, `quarantine` below `folder`; returns the scores."""
     scored = score_examples(libsvm_rows(spark, tables_dir), weight_table(spark, tables_dir))
-    folder = new_folder(spark, "scores")
-    scored.write.mode("errorifexists").parquet(folder)
-    return spark.read.parquet(folder)
+    scored.write.parquet(f"{folder}/scores")
+    libsvm_quarantine(spark, tables_dir).write.parquet(f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/scores")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

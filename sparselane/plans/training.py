@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sparselane.functions.numeric import sigmoid
 from sparselane.operators import train
 from sparselane.operators.linalg import bounded_broadcast, zero_weights
-from sparselane.plans.ingest import examples, libsvm_rows
+from sparselane.plans.ingest import examples, libsvm_quarantine, libsvm_rows
 from sparselane.session import new_folder
 from sparselane.sources import libsvm
 
@@ -25,6 +25,17 @@ def _write_back(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+def write_training(
+    spark: SparkSession, tables_dir: str, weights: DataFrame, losses: DataFrame | None, folder: str
+) -> DataFrame:
+    """Write `weights`, `losses` (if any) and the `quarantine` of invalid lines below `folder`; returns the weights."""
+    weights.write.parquet(f"{folder}/weights")
+    if losses is not None:
+        losses.write.parquet(f"{folder}/losses")
+    libsvm_quarantine(spark, tables_dir).write.parquet(f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/weights")
+
+
 # ---------------------------------------------------------------- 1/√t momentum, no intercept
 
 
@@ -32,10 +43,11 @@ def decay_model(spark: SparkSession, tables_dir: str, **options) -> train.Moment
     return train.fit_decay(examples(spark, tables_dir), **options)
 
 
-def momentum_decay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ten momentum steps at rate 1/√t with L2 0.1; the weights table."""
+def momentum_decay_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Ten momentum steps at rate 1/√t with L2 0.1; the weights table, with losses in bits beside it."""
     model = decay_model(spark, tables_dir)
-    return _write_back(model.weights_frame(spark), "decay-weights")
+    losses = model.loss_frame(spark, bits=True)
+    return write_training(spark, tables_dir, model.weights_frame(spark), losses, folder or new_folder(spark, "decay"))
 
 
 def momentum_decay_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,10 +77,11 @@ def bias_model(spark: SparkSession, tables_dir: str, **options) -> train.Momentu
     return train.fit_bias(examples(spark, tables_dir), **options)
 
 
-def momentum_bias_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """100 momentum steps at rate 1 with a bias starting at the prior log-odds."""
+def momentum_bias_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """100 momentum steps at rate 1 with a bias starting at the prior log-odds; losses in nats beside the weights."""
     model = bias_model(spark, tables_dir)
-    return _write_back(model.weights_frame(spark), "bias-weights")
+    losses = model.loss_frame(spark, bits=False)
+    return write_training(spark, tables_dir, model.weights_frame(spark), losses, folder or new_folder(spark, "bias"))
 
 
 def momentum_bias_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,10 +132,10 @@ def _sgd_frame(spark: SparkSession, model: train.SGDModel, with_iterations: bool
     return frame
 
 
-def sgd_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sgd_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Ten gradient steps with L2 0.1; j = written id, j = 0 the intercept."""
     model = train.fit_sgd_examples(examples(spark, tables_dir), iterations=10)
-    return _write_back(_sgd_frame(spark, model, False), "sgd-model")
+    return write_training(spark, tables_dir, _sgd_frame(spark, model, False), None, folder or new_folder(spark, "sgd"))
 
 
 def sgd_until_converged(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,18 +10,35 @@ so a batch replayed after a failure replaces its own output.
 
 from __future__ import annotations
 
-import numpy as np
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sparselane.functions.numeric import sigmoid
-from sparselane.operators import train
+from sparselane.operators import scoring
 from sparselane.operators.linalg import bounded_broadcast
 from sparselane.sources import libsvm
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB, so it may outgrow the executors' memory."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, STATE_ON_DISK)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
 def _run(writer, path: str | None = None) -> StreamingQuery:
     query = writer.start(path) if path else writer.start()
     query.awaitTermination()
@@ -39,6 +56,8 @@ def ingest_libsvm_stream(
 
     Two file-sink queries share the source; each commits its files through
     its own log, so no line is lost or written twice across restarts.
+    Both are started before the call waits for them. Without `available_now`
+    they run on, and the caller waits for or stops them.
     """
     parsed = libsvm.parse_libsvm(lines)
     examples = parsed.filter(F.col("reason").isNull()).select("file", "line_no", "label", "features")
@@ -49,7 +68,10 @@ def ingest_libsvm_stream(
             "checkpointLocation", f"{checkpoint}/{name}"
         )
         writer = writer.trigger(availableNow=True) if available_now else writer
-        queries.append(_run(writer, path))
+        queries.append(writer.start(path))
+    if available_now:
+        for query in queries:
+            query.awaitTermination()
     return queries
 
 
@@ -122,34 +144,18 @@ def read_matvec_stream(spark: SparkSession, out_path: str) -> DataFrame:
     )
 
 
-def pair_stream(
-    predictions: DataFrame,
-    outcomes: DataFrame,
-    out_path: str,
-    checkpoint: str,
-    max_delay: str | None = None,
-) -> StreamingQuery:
+def pair_stream(predictions: DataFrame, outcomes: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
     """Join arriving scores with arriving outcomes and append the pairs.
 
-    The stream-stream inner join keeps unmatched rows of both sides in its
-    state until their partner arrives, so a late outcome still finds its
-    scores. With `max_delay` (for example "45 days") watermarks on
-    scored_at and observed_at bound that state.
+    The stream-stream inner join keeps the rows of both sides in its state,
+    so an outcome finds its scores however late it comes. The state grows
+    with the input and is kept on disk.
     """
     scored = predictions.filter(F.col("p").isNotNull()).select(
-        "model", F.col("row_id").alias("s_row_id"), "p", "scored_at"
+        "model", F.col("row_id").alias("s_row_id"), "p"
     )
-    known = outcomes.filter(F.col("y").isNotNull()).select(
-        F.col("row_id").alias("o_row_id"), "y", "observed_at"
-    )
-    condition = F.col("s_row_id") == F.col("o_row_id")
-    if max_delay is not None:
-        scored = scored.withWatermark("scored_at", max_delay)
-        known = known.withWatermark("observed_at", max_delay)
-        condition = condition & F.expr(
-            f"observed_at BETWEEN scored_at - INTERVAL {max_delay} AND scored_at + INTERVAL {max_delay}"
-        )
-    pairs = scored.join(known, condition).select(
+    known = outcomes.filter(F.col("y").isNotNull()).select(F.col("row_id").alias("o_row_id"), "y")
+    pairs = scored.join(known, F.col("s_row_id") == F.col("o_row_id")).select(
         "model", F.col("s_row_id").alias("row_id"), "p", "y"
     )
     writer = (
@@ -157,40 +163,36 @@ def pair_stream(
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
     )
-    return _run(writer, out_path)
+    with state_on_disk(predictions.sparkSession):
+        return _run(writer, out_path)
 
 
 def online_sgd_stream(
-    lines: DataFrame,
-    width: int,
-    state_path: str,
-    checkpoint: str,
-    rate: float = 0.1,
-    l2: float = 0.0,
+    lines: DataFrame, state_path: str, checkpoint: str, rate: float = 0.1, l2: float = 0.0
 ) -> StreamingQuery:
     """One logistic gradient step per micro-batch of arriving LIBSVM lines.
 
     The weights after batch N are saved as `state_path/batch=N`; batch N
     starts from the weights of the latest earlier batch, so a replayed
-    batch recomputes the same step. Feature ids at or beyond `width` are
-    ignored. The step is w ← w − rate·(G + l2·w)/m for the batch's m
-    examples and summed gradient G.
+    batch recomputes the same step. The weights are a table with a row for
+    every feature id seen so far, and new ids join it as they arrive. The
+    step is w ← w − rate·(G + l2·w)/m for the batch's m examples and summed
+    gradient G.
     """
     spark = lines.sparkSession
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        examples = libsvm.parse_libsvm(batch).filter(F.col("reason").isNull()).select(
-            "label",
-            F.filter("features", lambda e: e["j"] < width).alias("features"),
-        )
-        w = _latest_weights(spark, state_path, batch_id, width)
-        m = examples.count()
-        if m > 0:
-            result = train.gradient_pass(examples, w)
-            w = w - rate * (result.gradient + l2 * w) / m
-        train.dense_frame(spark, w, "weight").write.mode("overwrite").parquet(
+        parsed = libsvm.parse_libsvm(batch).filter(F.col("reason").isNull())
+        examples = parsed.select(F.struct("file", "line_no").alias("i"), "label", "features").persist()
+        weights = _weights_before(spark, state_path, batch_id)
+        m = max(examples.count(), 1)
+        gradient = scoring.row_gradient(examples, weights)
+        w = F.coalesce("w", F.lit(0.0))
+        stepped = w - F.lit(rate) * (F.coalesce("gradient", F.lit(0.0)) + F.lit(l2) * w) / F.lit(m)
+        weights.join(gradient, "j", "full").select("j", stepped.alias("weight")).write.mode("overwrite").parquet(
             f"{state_path}/batch={batch_id}"
         )
+        examples.unpersist()
 
     writer = (
         lines.writeStream.foreachBatch(step)
@@ -200,18 +202,16 @@ def online_sgd_stream(
     return _run(writer)
 
 
-def _latest_weights(spark: SparkSession, state_path: str, before: int, width: int) -> np.ndarray:
-    w = np.zeros(width)
+def _weights_before(spark: SparkSession, state_path: str, batch_id: int) -> DataFrame:
+    """(j, w) after the latest batch before `batch_id`; empty before the first."""
     try:
-        saved = spark.read.parquet(state_path).filter(F.col("batch") < before)
+        saved = spark.read.parquet(state_path).filter(F.col("batch") < batch_id)
+        last = saved.agg(F.max("batch")).first()[0]
     except AnalysisException:
-        return w
-    last = saved.agg(F.max("batch")).first()[0]
+        last = None
     if last is None:
-        return w
-    rows = saved.filter(F.col("batch") == last).select("j", "weight").toArrow()
-    w[rows.column("j").to_numpy()] = rows.column("weight").to_numpy()
-    return w
+        return spark.range(0).select(F.col("id").alias("j"), F.lit(0.0).alias("w"))
+    return saved.filter(F.col("batch") == last).select("j", F.col("weight").alias("w"))
 
 
 def read_online_weights(spark: SparkSession, state_path: str) -> DataFrame:

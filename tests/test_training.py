@@ -116,7 +116,7 @@ def test_bias_resume_matches_unbroken_run(spark, tiny, tmp_path):
     train.fit_bias(tiny, iterations=12, state_dir=state, stop_after=5)
     resumed = train.fit_bias(tiny, iterations=12, state_dir=state)
     np.testing.assert_allclose(resumed.weights, full.weights, atol=1e-12)
-    assert train.last_saved_iteration(spark, state) == 12
+    assert train.last_save(spark, state, 5)[0] == 12
 
 
 def test_distributed_resume_matches_unbroken_run(spark, tmp_path):
@@ -167,3 +167,23 @@ def test_wide_bias_model_matches(tiny, monkeypatch):
     wide = train.fit_bias(tiny, iterations=3)
     got = {r["j"]: r["weight"] for r in wide.table.collect()}
     np.testing.assert_allclose([got[j] for j in range(5)], narrow.weights, atol=1e-12)
+
+
+def test_wide_model_needs_no_file_names(tiny, monkeypatch):
+    narrow = train.fit_decay(tiny.select("label", "features"), iterations=2)
+    monkeypatch.setattr(train, "DENSE_LIMIT", 2)
+    wide = train.fit_decay(tiny.select("label", "features"), iterations=2)
+    got = {r["j"]: r["weight"] for r in wide.table.collect()}
+    np.testing.assert_allclose([got[j] for j in range(5)], narrow.weights, atol=1e-12)
+
+
+def test_resume_passes_over_a_save_that_was_cut_off(spark, tiny, tmp_path):
+    state = str(tmp_path / "cut")
+    full = train.fit_decay(tiny, iterations=4)
+    train.fit_decay(tiny, iterations=4, state_dir=state, stop_after=2)
+    partial = [(1, 99.0, 99.0, None, "cut"), (2, 99.0, 99.0, None, "cut")]
+    rows = spark.createDataFrame(partial, "j bigint, weight double, velocity double, loss double, save string")
+    rows.write.parquet(f"{state}/iteration=3")
+    resumed = train.fit_decay(tiny, iterations=4, state_dir=state)
+    np.testing.assert_allclose(resumed.weights, full.weights, atol=1e-12)
+    assert [t for t, _ in resumed.losses] == [1, 2, 3, 4]
