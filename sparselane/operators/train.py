@@ -487,13 +487,11 @@ def fit_momentum_table(
     never grow and a lost executor only recomputes one step.
 
     The weights are never gathered in one place: every join is a
-    sort-merge join. The cells are cached twice, hash-partitioned by
-    feature id for the margin join with the weights and by row id for the
-    gradient join with the residuals, and the labels by row id. So per step
-    only the weights, one partial product per cell (to sum margins by row)
-    and the per-feature partial gradients are shuffled; the cells
-    themselves never move again. Adaptive execution splits a feature
-    present in most rows across tasks.
+    sort-merge join. The cells and labels are cached by row id, for the
+    gradient join with the residuals. The margin join with the weights
+    shuffles the cells by feature id in every step, so that adaptive
+    execution can split a feature that is present in most rows; a cached
+    partition could not be split.
     """
     from sparselane.session import new_folder
 
@@ -503,9 +501,7 @@ def fit_momentum_table(
     if n == 0.0:
         raise ValueError("the gradient divisor is 0")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    stored = cells.select("i", "j", "x").filter(F.col("x").isNotNull())
-    cached_cells = stored.repartition(parts, "i").persist()
-    cells_by_feature = stored.repartition(parts, "j").persist()
+    cached_cells = cells.select("i", "j", "x").filter(F.col("x").isNotNull()).repartition(parts, "i").persist()
     cached_labels = labels.select("i", "label").repartition(parts, "i").persist()
     current = state.select("j", "weight", "velocity")
     start, saved = last_save(spark, state_dir, state.count() if state_dir else 0)
@@ -516,7 +512,7 @@ def fit_momentum_table(
         for t in range(start + 1, last + 1):
             weights = current.select("j", F.col("weight").alias("_w"))
             margins = (
-                cells_by_feature.join(weights.hint("merge"), "j")
+                cached_cells.join(weights.hint("merge"), "j")
                 .groupBy("i")
                 .agg(F.sum(F.col("x") * F.col("_w")).alias("z"))
             )
@@ -564,7 +560,6 @@ def fit_momentum_table(
         return current
     finally:
         cached_cells.unpersist()
-        cells_by_feature.unpersist()
         cached_labels.unpersist()
 
 
