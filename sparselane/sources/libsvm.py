@@ -212,6 +212,12 @@ def max_feature_id(examples: DataFrame) -> int | None:
     return None if row is None or row["m"] is None else int(row["m"])
 
 
+def _zero_based_index(entry: Column) -> Column:
+    """The index of an entry; id 0 has none and makes the job fail."""
+    missing = F.raise_error(F.lit("feature id 0 has no 0-based index"))
+    return F.when(entry["j"] < 1, missing).otherwise((entry["j"] - 1).cast("int"))
+
+
 def to_zero_based(examples: DataFrame) -> DataFrame:
     """Parallel 0-based index (int) and value arrays plus the shared width.
 
@@ -220,16 +226,10 @@ def to_zero_based(examples: DataFrame) -> DataFrame:
     """
     m = max_feature_id(examples)
     width = 1 if m is None else m  # largest shifted index (m - 1) plus one
-    index = F.transform(
-        F.col("features"),
-        lambda e: F.when(
-            e["j"] < 1, F.raise_error(F.lit("feature id 0 has no 0-based index"))
-        ).otherwise((e["j"] - 1).cast("int")),
-    )
     return examples.select(
         "i",
         "label",
-        index.alias("indices"),
+        F.transform("features", _zero_based_index).alias("indices"),
         F.col("features.x").alias("values"),
         F.lit(width).cast("int").alias("width"),
     )
@@ -292,7 +292,8 @@ def to_ml_frame(examples: DataFrame, size: int | None = None) -> DataFrame:
 
     features is struct<type, size, indices, values>: type 0 (sparse), size
     the largest written id, each entry at written id minus 1, indices
-    strictly ascending and repeated ids merged.
+    strictly ascending and repeated ids merged. Feature id 0 makes the job
+    fail.
     """
     if size is None:
         m = max_feature_id(examples)
@@ -301,7 +302,7 @@ def to_ml_frame(examples: DataFrame, size: int | None = None) -> DataFrame:
     vector = F.struct(
         F.lit(0).cast("tinyint").alias("type"),
         F.lit(size).cast("int").alias("size"),
-        F.transform(entries, lambda e: (e["j"] - 1).cast("int")).alias("indices"),
+        F.transform(entries, _zero_based_index).alias("indices"),
         entries["x"].alias("values"),
     )
     return examples.select("i", "label", vector.alias("features"))
