@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sparselane.numbering import in_order, number_rows
 from sparselane.session import new_folder, read_table
 from sparselane.sources import libsvm, tsv
 
@@ -27,7 +28,7 @@ def examples(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def libsvm_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Numbered examples: i, file, line_no, label, features."""
-    return libsvm.read_libsvm_rows(svm_lines(spark, tables_dir))
+    return libsvm.read_libsvm_rows(read_table(spark, tables_dir, "svm_lines"))
 
 
 def libsvm_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,7 +38,7 @@ def libsvm_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def numbered_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Non-blank lines numbered densely by file name and line number."""
-    return libsvm.with_row_index(svm_lines(spark, tables_dir))
+    return libsvm.with_row_index(read_table(spark, tables_dir, "svm_lines"))
 
 
 def zero_based_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,10 +97,10 @@ def ingest_to(spark: SparkSession, lines: DataFrame, examples_path: str, quarant
     replaces the tables with identical content instead of appending.
     Returns the examples table as read back.
     """
-    parsed = libsvm.parse_libsvm(lines).persist()
+    parsed = libsvm.parse_libsvm(in_order(lines, "file", "line_no")).persist()
     try:
         valid = parsed.filter("reason is null").select("file", "line_no", "label", "features")
-        libsvm.number_rows(valid).write.mode("overwrite").parquet(examples_path)
+        number_rows(valid).write.mode("overwrite").parquet(examples_path)
         parsed.filter("reason is not null").select("file", "line_no", "line", "reason").write.mode(
             "overwrite"
         ).parquet(quarantine_path)

@@ -75,15 +75,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def environment_default_partitions(spark: SparkSession) -> int:
-    """Shuffle partition count of the session."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 __all__ = [
     "CHECKPOINT_CONF",
     "cut_lineage",
-    "environment_default_partitions",
     "new_folder",
     "read_table",
     "shared_dir",

@@ -24,15 +24,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparselane.functions.numeric import DECIMAL, NON_NEGATIVE_INTEGER
+from sparselane.numbering import in_order, number_rows
 
 FEATURE_TYPE = T.ArrayType(
     T.StructType([T.StructField("j", T.LongType()), T.StructField("x", T.DoubleType())])
 )
 
-# Lines per numbering block: the dense row number is a per-block offset plus
-# a rank inside the block, so no window ever holds more than this many rows.
-NUMBERING_BLOCK = 1 << 20
-
 _LABEL_PATTERN = rf"^{DECIMAL}$"
 
 
@@ -152,48 +149,19 @@ def quarantine_libsvm(lines: DataFrame) -> DataFrame:
     )
 
 
-def number_rows(
-    df: DataFrame,
-    file_col: str = "file",
-    pos_col: str = "line_no",
-    block: int = NUMBERING_BLOCK,
-) -> DataFrame:
-    """Add `i`, numbering rows 0..n-1 by file name and then position.
-
-    Rows are ranked inside (file, block of `block` positions); the per-block
-    counts, a table of about n / block rows, get a running sum that gives
-    each block its first number. No window ever holds more than `block`
-    rows, so one file holding most of the data still spreads over many
-    tasks. The counts are derived from the ranked rows, so Spark reuses the
-    one shuffle for both.
-    """
-    keyed = df.withColumn("_block", F.floor(F.col(pos_col) / F.lit(block)).cast("bigint"))
-    ranked = keyed.withColumn(
-        "_rank",
-        F.row_number().over(Window.partitionBy(file_col, "_block").orderBy(pos_col)),
-    )
-    counts = ranked.groupBy(file_col, "_block").agg(F.max("_rank").alias("_n"))
-    before = Window.orderBy(file_col, "_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        file_col,
-        "_block",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("bigint").alias("_offset"),
-    )
-    numbered = ranked.join(offsets, [file_col, "_block"]).withColumn(
-        "i", (F.col("_offset") + F.col("_rank") - 1).cast("bigint")
-    )
-    return numbered.select("i", *[c for c in df.columns])
-
-
 def read_libsvm_rows(lines: DataFrame) -> DataFrame:
-    """Valid examples numbered 0..n-1: i, file, line_no, label, features."""
-    return number_rows(examples_unnumbered(lines))
+    """Valid examples numbered 0..n-1 in order of file name and line number.
+
+    Returns i, file, line_no, label and features. The lines are sorted before
+    they are parsed, so that each is parsed once, and the examples are stored.
+    """
+    return number_rows(examples_unnumbered(in_order(lines, "file", "line_no")))
 
 
 def with_row_index(lines: DataFrame) -> DataFrame:
     """Non-blank lines numbered 0..n-1 by file name and line number."""
     kept = lines.filter(~is_blank(F.col("line"))).select("file", "line_no", "line")
-    return number_rows(kept)
+    return number_rows(in_order(kept, "file", "line_no"))
 
 
 def to_coo(examples: DataFrame) -> DataFrame:
@@ -306,3 +274,9 @@ def to_ml_frame(examples: DataFrame, size: int | None = None) -> DataFrame:
         entries["x"].alias("values"),
     )
     return examples.select("i", "label", vector.alias("features"))
+
+
+def write_libsvm(examples: DataFrame, folder: str) -> None:
+    """Write (label, features) as text lines `label j:x j:x ...`, which read back to the same numbers."""
+    entries = F.transform("features", lambda e: F.concat(e["j"].cast("string"), F.lit(":"), e["x"].cast("string")))
+    examples.select(F.concat_ws(" ", F.col("label").cast("string"), entries)).write.text(folder)
