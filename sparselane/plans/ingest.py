@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sparselane.numbering import in_order, number_rows
+from sparselane.operators.features import feature_dictionary, with_new_ids
 from sparselane.session import new_folder, read_table
 from sparselane.sources import libsvm, tsv
 
@@ -115,6 +116,22 @@ def ingest_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_to(spark, svm_lines(spark, tables_dir), f"{root}/examples", f"{root}/quarantine")
 
 
+def compact_examples(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """(i, label, features) with the ids in use renumbered from 1, most frequent first.
+
+    Writes `examples`, the `dictionary` (j, new_j), the examples as LIBSVM
+    text (`libsvm`) and the `quarantine` of invalid lines below `folder`.
+    """
+    folder = folder or new_folder(spark, "compact-features")
+    rows = libsvm_rows(spark, tables_dir)
+    feature_dictionary(rows).write.parquet(f"{folder}/dictionary")
+    with_new_ids(rows, spark.read.parquet(f"{folder}/dictionary")).write.parquet(f"{folder}/examples")
+    examples = spark.read.parquet(f"{folder}/examples")
+    libsvm.write_libsvm(examples, f"{folder}/libsvm")
+    libsvm_quarantine(spark, tables_dir).write.parquet(f"{folder}/quarantine")
+    return examples
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # The same rules stated in DuckDB SQL over tables named after the inputs;
 # tests compare each query with its statement.
@@ -197,3 +214,14 @@ SELECT file, line_no, line, reason FROM ({_TSV_PARSED_SQL}) WHERE reason IS NOT
 """
 
 WEIGHTS_TSV_SQL = "SELECT j AS id, w AS value FROM weights"
+
+COMPACT_EXAMPLES_SQL = f"""
+WITH examples AS MATERIALIZED ({LIBSVM_ROWS_SQL}),
+entries AS (SELECT i, e.j AS j, e.x AS x FROM (SELECT i, unnest(features) AS e FROM examples)),
+dictionary AS (
+  SELECT j, row_number() OVER (ORDER BY count(DISTINCT i) DESC, j) AS new_j FROM entries GROUP BY j
+),
+merged AS (SELECT i, new_j, sum(x) AS x FROM entries JOIN dictionary USING (j) GROUP BY i, new_j),
+lists AS (SELECT i, list(struct_pack(j := new_j, x := x) ORDER BY new_j) AS features FROM merged GROUP BY i)
+SELECT i, label, coalesce(lists.features, []) AS features FROM examples LEFT JOIN lists USING (i)
+"""
