@@ -43,6 +43,7 @@ from pyspark.sql import types as T
 
 from sparselane.functions.numeric import LN2, sigmoid
 from sparselane.functions.numeric import log_loss_nats as loss_expr
+from sparselane.session import cut_lineage, new_folder
 from sparselane.sources.libsvm import FEATURE_TYPE
 
 # Widest weight vector held on the driver and broadcast to tasks (8 bytes
@@ -231,21 +232,11 @@ def _load_dense(saved: DataFrame, width: int):
 
 @dataclass
 class MomentumModel:
-    """Fitted weights and the loss (nats) at the start of each iteration.
+    """Fitted weights (j, weight) and the loss (nats) at the start of each iteration."""
 
-    Narrow models hold the weights as an array indexed by feature id; wide
-    models, trained with the weights as a table, hold that table instead.
-    """
-
-    weights: np.ndarray | None
+    weights: DataFrame
     losses: list[tuple[int, float]] = field(default_factory=list)  # (iteration, nats)
     iterations_run: int = 0
-    table: DataFrame | None = None
-
-    def weights_frame(self, spark: SparkSession) -> DataFrame:
-        if self.table is not None:
-            return self.table.select("j", "weight")
-        return dense_frame(spark, self.weights, "weight")
 
     def loss_frame(self, spark: SparkSession, bits: bool = False) -> DataFrame:
         scale = 1.0 / LN2 if bits else 1.0
@@ -268,34 +259,37 @@ def dense_frame(spark: SparkSession, values: np.ndarray, name: str, offset: int
 SPLITS_PER_TRAINING_PARTITION = 8
 
 
-def _momentum_table_fallback(
-    data, n, width, iterations, schedule, momentum, l2, initial, state_dir, stop_after
-) -> MomentumModel:
-    """The momentum rule with weights as a table, for models wider than `DENSE_LIMIT`."""
-    from sparselane.session import cut_lineage
-
-    spark = data.sparkSession
+def _cells_and_labels(data: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(i, j, x) and (i, label) of examples, keyed by file and line where they have them."""
     if {"file", "line_no"} <= set(data.columns):
         key = F.struct("file", "line_no").alias("i")
     else:  # number the rows once, so that a lost executor can't renumber them
         data = cut_lineage(data.withColumn("_row", F.monotonically_increasing_id()))
         key = F.col("_row").alias("i")
-    cells = data.select(key, F.inline("features"))
-    labels = data.select(key, "label")
-    start = spark.range(0, width).select(F.col("id").alias("j"))
+    return data.select(key, F.inline("features")), data.select(key, "label")
+
+
+def _start_state(spark: SparkSession, width: int, initial: dict[int, float]) -> DataFrame:
+    """(j, weight, velocity) for ids 0 to width - 1, zero but for the `initial` weights."""
     weight = F.lit(0.0)
-    for j, value in (initial or {}).items():
-        weight = F.when(F.col("j") == j, F.lit(float(value))).otherwise(weight)
-    state = start.select("j", weight.alias("weight"), F.lit(0.0).alias("velocity"))
-    from sparselane.session import new_folder
+    for j, value in initial.items():
+        weight = F.when(F.col("id") == j, F.lit(float(value))).otherwise(weight)
+    return spark.range(0, width).select(F.col("id").alias("j"), weight.alias("weight"), F.lit(0.0).alias("velocity"))
+
 
+def _momentum_with_table(
+    data, n, width, iterations, schedule, momentum, l2, initial, state_dir, stop_after
+) -> MomentumModel:
+    """The momentum rule with weights as a table, for models wider than `DENSE_LIMIT`."""
+    spark = data.sparkSession
+    cells, labels = _cells_and_labels(data)
     folder = state_dir or new_folder(spark, "momentum-state")
     table = fit_momentum_table(
-        cells, labels, state, iterations, schedule, momentum=momentum, l2=l2,
+        cells, labels, _start_state(spark, width, initial or {}), iterations, schedule, momentum=momentum, l2=l2,
         divisor=n, state_dir=folder, stop_after=stop_after,
     )
     losses = [(r["iteration"], r["loss"]) for r in saved_losses(spark, folder).orderBy("iteration").collect()]
-    return MomentumModel(weights=None, losses=losses, iterations_run=len(losses), table=table)
+    return MomentumModel(weights=table.select("j", "weight"), losses=losses, iterations_run=len(losses))
 
 
 @contextmanager
@@ -361,7 +355,7 @@ def _momentum_loop(
     stop_after: int | None,
 ) -> MomentumModel:
     if width > DENSE_LIMIT:
-        return _momentum_table_fallback(
+        return _momentum_with_table(
             data, n, width, iterations, schedule, momentum, l2, initial, state_dir, stop_after
         )
     spark = data.sparkSession
@@ -383,7 +377,7 @@ def _momentum_loop(
         w = w - schedule(t) * v
         if state_dir is not None:
             _save_dense(spark, state_dir, t, w, v, result.loss / n)
-    return MomentumModel(weights=w, losses=losses, iterations_run=last)
+    return MomentumModel(weights=dense_frame(spark, w, "weight"), losses=losses, iterations_run=last)
 
 
 # ---------------------------------------------------------------- gradient descent with L2
@@ -391,7 +385,9 @@ def _momentum_loop(
 
 @dataclass
 class SGDModel:
-    weights: np.ndarray  # indexed by written feature id; index 0 unused
+    """Weights (j, weight) by written feature id, and the intercept."""
+
+    weights: DataFrame
     intercept: float
     iterations_run: int
 
@@ -411,13 +407,16 @@ def fit_sgd(
     intercept); every component becomes θ·(1 − step·l2/√t) − step·g/√t.
     From t = 2 on, it stops after an update whose change has Euclidean
     norm below tolerance·max(‖θ‖, 1). `width` is the number of weights;
-    examples carry written (1-based) ids 1..width.
+    examples carry written (1-based) ids 1..width. Above `DENSE_LIMIT` the
+    weights are kept as a table.
     """
     with training_frame(examples) as data:
         return _sgd_loop(data, data.count(), width, iterations, step, l2, initial_intercept, tolerance)
 
 
 def _sgd_loop(data, n, width, iterations, step, l2, initial_intercept, tolerance) -> SGDModel:
+    if width > DENSE_LIMIT:
+        return _sgd_with_table(data, n, width, iterations, step, l2, initial_intercept, tolerance)
     w = np.zeros(width + 1)
     b = float(initial_intercept)
     ran = 0
@@ -435,7 +434,30 @@ def _sgd_loop(data, n, width, iterations, step, l2, initial_intercept, tolerance
         w, b, ran = new_w, new_b, t
         if t > 1 and diff < tolerance * max(norm, 1.0):
             break
-    return SGDModel(weights=w, intercept=b, iterations_run=ran)
+    return SGDModel(weights=dense_frame(data.sparkSession, w[1:], "weight", offset=1), intercept=b, iterations_run=ran)
+
+
+def _sgd_with_table(data, n, width, iterations, step, l2, initial_intercept, tolerance) -> SGDModel:
+    """The same descent with the weights as a table and the intercept as the weight of a feature 0 that all examples have.
+
+    Only ids that occur are trained; the others keep the weight 0.
+    """
+    spark = data.sparkSession
+    cells, labels = _cells_and_labels(with_bias_entry(data))
+    start = F.when(F.col("j") == 0, float(initial_intercept)).otherwise(0.0)
+    state = cells.select("j").distinct().select("j", start.alias("weight"), F.lit(0.0).alias("velocity"))
+    folder = new_folder(spark, "descent-state")
+    trained = fit_momentum_table(
+        cells, labels, state, iterations, inverse_sqrt_rate(step), l2=l2 * n, divisor=n, state_dir=folder, tolerance=tolerance
+    ).select("j", "weight")
+    intercept = trained.where("j = 0").first()
+    ids = spark.range(1, width + 1).select(F.col("id").alias("j"))
+    weights = ids.join(trained, "j", "left").select("j", F.coalesce("weight", F.lit(0.0)).alias("weight"))
+    return SGDModel(
+        weights=weights,
+        intercept=float(intercept["weight"]) if intercept else float(initial_intercept),
+        iterations_run=saved_losses(spark, folder).count(),
+    )
 
 
 def fit_sgd_examples(examples: DataFrame, iterations: int = 10, **options) -> SGDModel:
@@ -474,6 +496,7 @@ def fit_momentum_table(
     divisor: float | None = None,
     state_dir: str | None = None,
     stop_after: int | None = None,
+    tolerance: float | None = None,
 ) -> DataFrame:
     """Momentum descent with weights as a table; returns (j, weight, velocity).
 
@@ -482,7 +505,8 @@ def fit_momentum_table(
     have a weight row; δ_i = p_i − y_i; G_j = Σ x·δ over the cells of j;
     v ← μ·v + (G + λ·w)/divisor, w ← w − rate(t)·v for weights with a row;
     weights whose id has no cell keep G = 0. `divisor` defaults to the
-    number of examples. Each new state is written under `state_dir` (or a
+    number of examples. With a `tolerance`, training stops after a step from
+    the second on whose change has a Euclidean norm below tolerance·max(‖w‖, 1). Each new state is written under `state_dir` (or a
     fresh folder in the shared checkpoint folder) and read back, so plans
     never grow and a lost executor only recomputes one step.
 
@@ -493,8 +517,6 @@ def fit_momentum_table(
     execution can split a feature that is present in most rows; a cached
     partition could not be split.
     """
-    from sparselane.session import new_folder
-
     spark = cells.sparkSession
     folder = state_dir or new_folder(spark, "weights")
     n = float(divisor) if divisor is not None else float(labels.count())
@@ -557,6 +579,11 @@ def fit_momentum_table(
                 .filter((F.col("iteration") == t) & (F.col("save") == save) & (F.col("j") >= 0))
                 .select("j", "weight", "velocity")
             )
+            if tolerance is not None and t > 1:
+                sums = current.agg(F.sum(F.col("velocity") ** 2), F.sum(F.col("weight") ** 2)).first()
+                change, norm = (math.sqrt(value or 0.0) for value in sums)
+                if schedule(t) * change < tolerance * max(norm, 1.0):
+                    break
         return current
     finally:
         cached_cells.unpersist()

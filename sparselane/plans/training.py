@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparselane.functions.numeric import sigmoid
+from sparselane.functions.numeric import LN2, log_loss_nats, sigmoid
 from sparselane.operators import train
 from sparselane.operators.linalg import bounded_broadcast, zero_weights
 from sparselane.plans.ingest import examples, libsvm_quarantine, libsvm_rows
@@ -47,7 +47,7 @@ def momentum_decay_job(spark: SparkSession, tables_dir: str, folder: str | None
     """Ten momentum steps at rate 1/√t with L2 0.1; the weights table, with losses in bits beside it."""
     model = decay_model(spark, tables_dir)
     losses = model.loss_frame(spark, bits=True)
-    return write_training(spark, tables_dir, model.weights_frame(spark), losses, folder or new_folder(spark, "decay"))
+    return write_training(spark, tables_dir, model.weights, losses, folder or new_folder(spark, "decay"))
 
 
 def momentum_decay_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def momentum_decay_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def momentum_decay_constant_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The decaying-rate job with a constant rate of 1."""
     model = decay_model(spark, tables_dir, schedule=train.constant_rate(1.0))
-    return model.weights_frame(spark)
+    return model.weights
 
 
 def momentum_decay_resumed(spark: SparkSession, tables_dir: str, stop_after: int = 4) -> DataFrame:
@@ -67,7 +67,54 @@ def momentum_decay_resumed(spark: SparkSession, tables_dir: str, stop_after: int
     data = examples(spark, tables_dir)
     train.fit_decay(data, state_dir=state, stop_after=stop_after)
     model = train.fit_decay(data, state_dir=state)
-    return model.weights_frame(spark)
+    return model.weights
+
+
+def mean_losses(examples_: DataFrame, states: DataFrame, iterations: int) -> DataFrame:
+    """(iteration, loss_bits) of examples (file, line_no, label, features) at the start of each iteration, and at the end.
+
+    `states` (iteration, j, weight) holds the weights after each iteration;
+    before the first all are 0, as are missing ones. One pass scores the
+    examples with every state. The mean over no examples is null.
+    """
+    steps = range(1, iterations + 1)
+    by_id = states.where("j >= 0").groupBy("j").agg(
+        *[F.max(F.when(F.col("iteration") == t, F.col("weight"))).alias(f"w{t}") for t in steps]
+    )
+    entries = examples_.select("file", "line_no", "label", F.explode_outer("features").alias("e")).withColumn("j", F.col("e.j"))
+    margins = entries.join(bounded_broadcast(by_id), "j", "left").groupBy("file", "line_no", "label").agg(
+        F.lit(0.0).alias("z0"), *[F.coalesce(F.sum(F.col("e.x") * F.col(f"w{t}")), F.lit(0.0)).alias(f"z{t}") for t in steps]
+    )
+    means = margins.agg(*[(F.avg(log_loss_nats(F.col(f"z{t}"), F.col("label"))) / LN2).alias(f"m{t}") for t in (0, *steps)])
+    rows = [F.struct(F.lit(t + 1).alias("iteration"), F.col(f"m{t}").alias("loss_bits")) for t in (0, *steps)]
+    return means.select(F.inline(F.array(*rows)))
+
+
+def train_and_validate(
+    spark: SparkSession, training_path: str, validation_path: str, iterations: int = 10, folder: str | None = None
+) -> DataFrame:
+    """Train the 1/√t momentum model on LIBSVM files and report both losses after every iteration.
+
+    Returns (iteration, training_loss_bits, validation_loss_bits); the last row
+    belongs to the final weights. Writes the `weights`, the `losses` and the
+    `quarantine` of both paths' invalid lines below `folder`.
+    """
+    folder = folder or new_folder(spark, "train-validate")
+    parts = {}
+    for name, path in (("training", training_path), ("validation", validation_path)):
+        libsvm.parse_libsvm(libsvm.read_text_lines(spark, path)).write.parquet(f"{folder}/parsed/part={name}")
+        parts[name] = spark.read.parquet(f"{folder}/parsed/part={name}")
+    valid = {name: part.where("reason IS NULL").select("file", "line_no", "label", "features") for name, part in parts.items()}
+    model = train.fit_decay(valid["training"], iterations=iterations, state_dir=f"{folder}/state")
+    model.weights.write.parquet(f"{folder}/weights")
+    states = spark.read.schema(train.STATE_SCHEMA).parquet(f"{folder}/state")
+    losses = [
+        mean_losses(valid[name], states, iterations).withColumnRenamed("loss_bits", f"{name}_loss_bits") for name in parts
+    ]
+    losses[0].join(losses[1], "iteration").write.parquet(f"{folder}/losses")
+    bad = spark.read.parquet(f"{folder}/parsed").where("reason IS NOT NULL")
+    bad.select("part", "file", "line_no", "line", "reason").write.parquet(f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/losses")
 
 
 # ---------------------------------------------------------------- bias momentum
@@ -81,7 +128,7 @@ def momentum_bias_job(spark: SparkSession, tables_dir: str, folder: str | None =
     """100 momentum steps at rate 1 with a bias starting at the prior log-odds; losses in nats beside the weights."""
     model = bias_model(spark, tables_dir)
     losses = model.loss_frame(spark, bits=False)
-    return write_training(spark, tables_dir, model.weights_frame(spark), losses, folder or new_folder(spark, "bias"))
+    return write_training(spark, tables_dir, model.weights, losses, folder or new_folder(spark, "bias"))
 
 
 def momentum_bias_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,7 +139,7 @@ def momentum_bias_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def momentum_bias_sqrt_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The bias job with the rate 1/√t."""
     model = bias_model(spark, tables_dir, schedule=train.inverse_sqrt_rate(1.0))
-    return model.weights_frame(spark)
+    return model.weights
 
 
 def momentum_bias_resumed(spark: SparkSession, tables_dir: str, stop_after: int = 37) -> DataFrame:
@@ -101,13 +148,13 @@ def momentum_bias_resumed(spark: SparkSession, tables_dir: str, stop_after: int
     data = examples(spark, tables_dir)
     train.fit_bias(data, state_dir=state, stop_after=stop_after)
     model = train.fit_bias(data, state_dir=state)
-    return model.weights_frame(spark)
+    return model.weights
 
 
 def bias_train_and_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train the bias model, write it, then score and write every example."""
     model = bias_model(spark, tables_dir)
-    weights = _write_back(model.weights_frame(spark), "bias-model")
+    weights = _write_back(model.weights, "bias-model")
     rows = train.with_bias_entry(libsvm_rows(spark, tables_dir))
     entries = rows.select("i", "label", F.inline("features"))
     scored = (
@@ -123,13 +170,10 @@ def bias_train_and_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _sgd_frame(spark: SparkSession, model: train.SGDModel, with_iterations: bool) -> DataFrame:
-    weights = model.weights.copy()
-    weights[0] = model.intercept
-    frame = train.dense_frame(spark, weights, "weight")
+    extra = [(0, float(model.intercept))]
     if with_iterations:
-        extra = spark.createDataFrame([(-1, float(model.iterations_run))], "j bigint, weight double")
-        frame = frame.unionByName(extra)
-    return frame
+        extra.append((-1, float(model.iterations_run)))
+    return model.weights.unionByName(spark.createDataFrame(extra, "j bigint, weight double"))
 
 
 def sgd_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:

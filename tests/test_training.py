@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sparselane.operators import train
 from sparselane.operators.linalg import zero_weights
+from sparselane.plans import training
 from sparselane.sources import libsvm
 from tests.helpers import TINY, lines_frame
 
@@ -19,6 +20,13 @@ def tiny(spark):
     return libsvm.examples_unnumbered(lines_frame(spark, TINY))
 
 
+def dense(weights):
+    """The weights by id, as an array; every id from the first on must be there once."""
+    rows = weights.orderBy("j").collect()
+    assert [r["j"] for r in rows] == list(range(rows[0]["j"], rows[0]["j"] + len(rows)))
+    return np.array([r["weight"] for r in rows])
+
+
 @pytest.mark.parametrize(
     "steps, expected, last_loss_bits",
     [
@@ -29,9 +37,7 @@ def tiny(spark):
 )
 def test_decay_trainer(tiny, steps, expected, last_loss_bits):
     model = train.fit_decay(tiny, iterations=steps)
-    assert model.weights.size == 5
-    assert model.weights[0] == 0.0
-    np.testing.assert_allclose(model.weights[1:], expected, atol=1e-8)
+    np.testing.assert_allclose(dense(model.weights), [0.0, *expected], atol=1e-8)
     assert model.losses[-1][1] / math.log(2) == pytest.approx(last_loss_bits, abs=1e-8)
     assert model.losses[0][1] / math.log(2) == pytest.approx(1.0, abs=1e-12)
 
@@ -46,12 +52,8 @@ def test_decay_trainer(tiny, steps, expected, last_loss_bits):
 )
 def test_bias_trainer(tiny, steps, intercept, expected, last_loss):
     model = train.fit_bias(tiny, iterations=steps)
-    if steps == 1:
-        # the intercept reported after one step is the starting prior
-        assert model.weights[0] == pytest.approx(intercept, abs=1e-2)
-    else:
-        assert model.weights[0] == pytest.approx(intercept, abs=1e-8)
-    np.testing.assert_allclose(model.weights[1:], expected, atol=1e-8)
+    # after one step the intercept is still the prior log-odds, ln 1.5
+    np.testing.assert_allclose(dense(model.weights), [intercept, *expected], atol=1e-8)
     assert model.losses[-1][1] == pytest.approx(last_loss, abs=1e-8)
 
 
@@ -96,7 +98,7 @@ def test_sgd_trainer(tiny, limit, ran, intercept, expected):
     model = train.fit_sgd(tiny, width=4, iterations=limit)
     assert model.iterations_run == ran
     assert model.intercept == pytest.approx(intercept, abs=1e-8)
-    np.testing.assert_allclose(model.weights[1:], expected, atol=1e-8)
+    np.testing.assert_allclose(dense(model.weights), expected, atol=1e-8)
 
 
 def test_decay_resume_matches_unbroken_run(spark, tiny, tmp_path):
@@ -105,7 +107,7 @@ def test_decay_resume_matches_unbroken_run(spark, tiny, tmp_path):
     first = train.fit_decay(tiny, state_dir=state, stop_after=4)
     assert first.iterations_run == 4
     resumed = train.fit_decay(tiny, state_dir=state)
-    np.testing.assert_allclose(resumed.weights, full.weights, atol=1e-12)
+    np.testing.assert_allclose(dense(resumed.weights), dense(full.weights), atol=1e-12)
     assert [t for t, _ in resumed.losses] == list(range(1, 11))
     np.testing.assert_allclose([v for _, v in resumed.losses], [v for _, v in full.losses], atol=1e-12)
 
@@ -115,7 +117,7 @@ def test_bias_resume_matches_unbroken_run(spark, tiny, tmp_path):
     full = train.fit_bias(tiny, iterations=12)
     train.fit_bias(tiny, iterations=12, state_dir=state, stop_after=5)
     resumed = train.fit_bias(tiny, iterations=12, state_dir=state)
-    np.testing.assert_allclose(resumed.weights, full.weights, atol=1e-12)
+    np.testing.assert_allclose(dense(resumed.weights), dense(full.weights), atol=1e-12)
     assert train.last_save(spark, state, 5)[0] == 12
 
 
@@ -151,13 +153,11 @@ def test_extreme_margins_stay_finite(spark):
     assert result.loss == pytest.approx(800.0 + math.log(2.0), rel=1e-9)
 
 
-def test_wide_model_falls_back_to_the_weight_table(tiny, monkeypatch):
+def test_wide_model_gives_the_same_result(tiny, monkeypatch):
     narrow = train.fit_decay(tiny, iterations=3)
     monkeypatch.setattr(train, "DENSE_LIMIT", 2)
     wide = train.fit_decay(tiny, iterations=3)
-    assert wide.weights is None
-    got = {r["j"]: r["weight"] for r in wide.table.collect()}
-    np.testing.assert_allclose([got[j] for j in range(5)], narrow.weights, atol=1e-12)
+    np.testing.assert_allclose(dense(wide.weights), dense(narrow.weights), atol=1e-12)
     np.testing.assert_allclose([v for _, v in wide.losses], [v for _, v in narrow.losses], atol=1e-12)
 
 
@@ -165,16 +165,14 @@ def test_wide_bias_model_matches(tiny, monkeypatch):
     narrow = train.fit_bias(tiny, iterations=3)
     monkeypatch.setattr(train, "DENSE_LIMIT", 2)
     wide = train.fit_bias(tiny, iterations=3)
-    got = {r["j"]: r["weight"] for r in wide.table.collect()}
-    np.testing.assert_allclose([got[j] for j in range(5)], narrow.weights, atol=1e-12)
+    np.testing.assert_allclose(dense(wide.weights), dense(narrow.weights), atol=1e-12)
 
 
 def test_wide_model_needs_no_file_names(tiny, monkeypatch):
     narrow = train.fit_decay(tiny.select("label", "features"), iterations=2)
     monkeypatch.setattr(train, "DENSE_LIMIT", 2)
     wide = train.fit_decay(tiny.select("label", "features"), iterations=2)
-    got = {r["j"]: r["weight"] for r in wide.table.collect()}
-    np.testing.assert_allclose([got[j] for j in range(5)], narrow.weights, atol=1e-12)
+    np.testing.assert_allclose(dense(wide.weights), dense(narrow.weights), atol=1e-12)
 
 
 def test_resume_passes_over_a_save_that_was_cut_off(spark, tiny, tmp_path):
@@ -185,5 +183,37 @@ def test_resume_passes_over_a_save_that_was_cut_off(spark, tiny, tmp_path):
     rows = spark.createDataFrame(partial, "j bigint, weight double, velocity double, loss double, save string")
     rows.write.parquet(f"{state}/iteration=3")
     resumed = train.fit_decay(tiny, iterations=4, state_dir=state)
-    np.testing.assert_allclose(resumed.weights, full.weights, atol=1e-12)
+    np.testing.assert_allclose(dense(resumed.weights), dense(full.weights), atol=1e-12)
     assert [t for t, _ in resumed.losses] == [1, 2, 3, 4]
+
+
+def test_wide_gradient_descent_gives_the_same_result(tiny, monkeypatch):
+    narrow = train.fit_sgd(tiny, width=4, iterations=5, tolerance=0.3)
+    monkeypatch.setattr(train, "DENSE_LIMIT", 2)
+    wide = train.fit_sgd(tiny, width=4, iterations=5, tolerance=0.3)
+    assert 1 < wide.iterations_run == narrow.iterations_run < 5
+    assert wide.intercept == pytest.approx(narrow.intercept)
+    np.testing.assert_allclose(dense(wide.weights), dense(narrow.weights), atol=1e-12)
+
+
+def test_gradient_descent_with_a_very_large_id(spark):
+    rows = libsvm.examples_unnumbered(lines_frame(spark, ["1 2147483000:1", "0 1:1"]))
+    model = train.fit_sgd_examples(rows, iterations=1)
+    got = {r["j"]: r["weight"] for r in model.weights.where(F.col("j").isin(1, 2, 2147483000)).collect()}
+    p = 1 / (1 + math.exp(-1))
+    assert got == pytest.approx({1: -p / 2, 2: 0.0, 2147483000: (1 - p) / 2})
+
+
+def test_training_on_files_reports_both_losses(spark, tmp_path):
+    spark.createDataFrame([(line,) for line in [*TINY, "x"]], "line string").write.text(str(tmp_path / "training"))
+    held = spark.createDataFrame([("1 3:1 99:5",), ("",), ("0 1:x",), ("0",)], "line string")
+    held.write.option("compression", "gzip").text(str(tmp_path / "validation"))
+    out = str(tmp_path / "out")
+    rows = training.train_and_validate(spark, str(tmp_path / "training"), str(tmp_path / "validation"), folder=out)
+    rows = rows.orderBy("iteration").collect()
+    assert [r["iteration"] for r in rows] == list(range(1, 12))
+    assert rows[0][1:] == pytest.approx((1.0, 1.0))
+    assert rows[9]["training_loss_bits"] == pytest.approx(0.059994231, abs=1e-8)
+    assert rows[10]["validation_loss_bits"] == pytest.approx((math.log2(1 + math.exp(-2.539550549)) + 1) / 2, abs=1e-8)
+    bad = spark.read.parquet(f"{out}/quarantine").collect()
+    assert sorted((r["part"], r["line"]) for r in bad) == [("training", "x"), ("validation", "0 1:x")]
