@@ -1,10 +1,12 @@
 """License notices in documents, found by an exact set-similarity join.
 
-A line matches a notice when it contains nearly all of the notice's words.
+Headers are wrapped anywhere, so a text is compared in overlapping blocks:
+every line together with the words after it, more than the longest notice has.
+A block matches a notice when it contains nearly all of the notice's words.
 Words are ordered by the number of texts that contain them, rarest first. A
-line that meets the threshold must contain one of the first few words of the
+block that meets the threshold must contain one of the first few words of the
 notice (prefix filter), enough words at all (length filter), and enough of
-them after the first one shared (positional filter), so that only a few lines
+them after the first one shared (positional filter), so that only a few blocks
 are ever compared in full.
 """
 
@@ -20,6 +22,7 @@ from sparselane.llm.common import ROW, stored, with_row
 from sparselane.session import read_table
 
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 #: Phrases that name a license wherever they stand.
 PHRASES = {
@@ -46,6 +49,11 @@ def words_of(text: str) -> list[str]:
     return [word for word in re.split(NOT_WORD, text.lower()) if word]
 
 
+def words_after(notices: tuple[tuple[str, str], ...]) -> int:
+    """How many words after a line belong to its block: twice the longest notice, since comment marks can be words."""
+    return 2 * max((len(words_of(text)) for _, text in notices), default=0)
+
+
 def _strings(values: list[str]) -> Column:
     return F.array(*map(F.lit, values))
 
@@ -91,7 +99,8 @@ def license_facts(
     """Find license phrases and notices in every row of `documents` (doc_id, text).
 
     A phrase counts wherever its words stand one after another. A notice is
-    found in a line that contains at least `containment` of its distinct words.
+    found where a line and the `words_after` it contain at least `containment`
+    of its distinct words, however they are wrapped.
     A null text counts as empty, repeated rows are judged one by one, and an
     empty table gives an empty result. Returns __row, doc_id, n_words, places
     (array of label, places, first, last, one for each phrase found, positions
@@ -110,22 +119,24 @@ def license_facts(
     for word in sorted(prefixes):
         holds = holds | F.col("text").contains(word)
     any_prefix = rf"(?<![a-z0-9\x80-\x{{10FFFF}}])(?:{'|'.join(sorted(prefixes))})(?![a-z0-9\x80-\x{{10FFFF}}])"
-    lines = F.when(holds, F.filter(F.split("text", r"[\r\n]+"), lambda line: line.rlike(any_prefix)))
+    # the look-ahead takes a line and the words after it, then only the line is passed over
+    block = rf"(?=([^\r\n]++(?:{NOT_WORD}+{WORD}+){{0,{words_after(notices)}}}+))[^\r\n]++"
+    with_prefix = F.filter(F.regexp_extract_all("text", F.lit(block), F.lit(1)), lambda text: text.rlike(any_prefix))
+    word_sets = F.transform(with_prefix, lambda text: F.array_intersect(_strings(order), F.split(text, NOT_WORD)))
+    blocks_of_text = F.when(holds & F.col("text").rlike(any_prefix), F.array_distinct(word_sets))
     trimmed = F.trim(F.regexp_replace("text", NOT_WORD, "  "))
     spaced = lowered.select(
-        ROW, "doc_id", lines.alias("lines"), F.concat(F.lit(" "), trimmed, F.lit(" ")).alias("spaced")
+        ROW, "doc_id", blocks_of_text.alias("blocks"), F.concat(F.lit(" "), trimmed, F.lit(" ")).alias("spaced")
     )
     counted = spaced.select(
         "*", F.when(F.octet_length("spaced") > 2, _count_words(F.col("spaced"))).otherwise(0).cast("long").alias("n_words")
     )
     facts = stored(
-        counted.select(ROW, "doc_id", "n_words", F.array_compact(F.array(*_places(phrases))).alias("places"), "lines"),
+        counted.select(ROW, "doc_id", "n_words", F.array_compact(F.array(*_places(phrases))).alias("places"), "blocks"),
         "license-facts",
     )
 
-    blocks = facts.select(ROW, F.posexplode("lines").alias("line", "text")).select(
-        ROW, "line", F.array_intersect(_strings(order), F.split("text", NOT_WORD)).alias("words")
-    )
+    blocks = facts.select(ROW, F.posexplode("blocks").alias("block", "words"))
     entries = [
         F.struct(
             F.lit(number).alias("notice"),
@@ -145,7 +156,7 @@ def license_facts(
         .where(F.size("words") >= F.col("need"))
     )
     first = F.min(F.struct("notice_at", "at", "label", "notice_words", "need", "words")).alias("first")
-    candidates = shared.groupBy(ROW, "line", "notice").agg(first).select(ROW, "first.*")
+    candidates = shared.groupBy(ROW, "block", "notice").agg(first).select(ROW, "first.*")
     rest = F.least(F.size("notice_words") - F.col("notice_at"), F.size("words") - F.col("at"))
     common = F.size(F.array_intersect("notice_words", "words"))
     matches = (

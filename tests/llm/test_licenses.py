@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import re
 
-from sparselane.llm.licenses import NOT_WORD, PHRASES, documents_by_license, license_facts, words_of
+from sparselane.llm.licenses import NOT_WORD, PHRASES, documents_by_license, license_facts, words_after, words_of
 
 from .rows import ODD_TEXTS, documents
 
@@ -38,16 +38,44 @@ def test_odd_rows(spark):
     assert license_facts(documents(spark, [])).count() == 0
 
 
-def test_join_finds_what_comparing_every_line_finds(spark, mid_dir):
-    """Every line against every notice, without the filters."""
+def slow_blocks(text, notices):
+    """The words of each line and those after it that belong to its block."""
+    lines = [words_of(line) for line in re.split(r"[\r\n]+", text or "")]
+    rest = [word for line in lines for word in line]
+    for line in lines:
+        yield set(rest[: len(line) + words_after(notices)])
+        rest = rest[len(line) :]
+
+
+def test_wrapped_headers(spark):
+    """The usual headers, with their usual line breaks and with others."""
+    headers = {
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+        "of this software and associated documentation files",
+        "gpl": "# This program is free software: you can redistribute it and/or modify\n"
+        "# it under the terms of the GNU General Public License as published by",
+        "bsd": " * Redistribution and use in source and binary forms, with or without\r\n"
+        " * modification, are permitted provided that the following conditions",
+        "mpl-2": "/* This Source Code Form is subject to the terms of the Mozilla Public\n"
+        " * License, v. 2.0. If a copy of the MPL was not distributed with this",
+    }
+    wrapped = [(label, "import os\n\n" + text + "\nmore") for label, text in headers.items()]
+    wrapped += [(label, text.replace(" ", "\n")) for label, text in headers.items()]
+    wrapped += [(label, "rem " + "\nrem ".join(re.findall(r"(?:\S+\s*){1,4}", text))) for label, text in headers.items()]
+    found = license_facts(documents(spark, [(n, text) for n, (_, text) in enumerate(wrapped)])).collect()
+    assert {r["doc_id"]: r["notices"] for r in found} == {n: [label] for n, (label, _) in enumerate(wrapped)}
+
+
+def test_join_finds_what_comparing_every_block_finds(spark, mid_dir):
+    """Every block against every notice, without the filters."""
     notices = (("a", "the of and to licensed"), ("b", "under the license version"), ("c", "in is that it"))
     table = spark.read.parquet(f"{mid_dir}/documents.parquet").select("doc_id", "text")
     for containment in (0.5, 0.75, 1.0):
         found = {r["doc_id"]: set(r["notices"]) for r in license_facts(table, {}, notices, containment).collect()}
         for doc_id, text in table.collect():
-            lines = [set(words_of(line)) for line in re.split(r"[\r\n]+", text or "")]
+            blocks = list(slow_blocks(text, notices))
             sets = [(label, set(words_of(notice))) for label, notice in notices]
-            assert found[doc_id] == {l for l, words in sets if any(len(words & line) >= containment * len(words) for line in lines)}
+            assert found[doc_id] == {l for l, words in sets if any(len(words & block) >= containment * len(words) for block in blocks)}
 
 
 def test_whole_table(spark, mid_dir):
