@@ -39,7 +39,8 @@ class WordEncoder:
     """Token ids of texts, with each distinct word encoded once.
 
     The tokenizer never joins characters across white space, so a text's ids
-    are those of its words in a row. `cached_words` bounds the memory.
+    are those of its words in a row. Up to `cached_words` words are kept for
+    later texts.
     """
 
     def __init__(self, definition: str, cached_words: int = 400_000):
@@ -56,31 +57,35 @@ class WordEncoder:
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words: those of plain letters in one go, cut at the word ends, others one by one."""
-        if len(self.known) + len(words) > self.cached_words:
-            self.known.clear()
+    def _encode_words(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of new words: those of plain letters in one go, cut at the word ends, others one by one."""
+        out: dict[str, bytes] = {}
         plain = [word for word in words if word.isalpha() and max(word) <= LAST_PLAIN]
         ids = self._encode(" ".join(plain))
         stops = np.flatnonzero(self.ends[ids]) + 1
         if len(stops) == len(plain):
             raw, start = ids.astype("<u4").tobytes(), 0
             for word, stop in zip(plain, (stops * 4).tolist()):
-                self.known[word] = raw[start:stop]
+                out[word] = raw[start:stop]
                 start = stop
         for word in words:
-            if word not in self.known:
-                self.known[word] = self._encode(word).astype("<u4").tobytes()
+            if word not in out:
+                out[word] = self._encode(word).astype("<u4").tobytes()
+        return out
 
     def _words(self, words: list[str]) -> list[bytes]:
-        """The ids of each word as bytes."""
-        new = [word for word in words if word not in self.known]
+        """The ids of each of the distinct `words` as bytes."""
+        found = [self.known.get(word) for word in words]
+        new = [n for n, ids in enumerate(found) if ids is None]
         if new:
-            self._learn(new)
-            if len(self.known) < len(words):
-                self._learn([word for word in words if word not in self.known])
-        known = self.known
-        return [known[word] for word in words]
+            learned = self._encode_words([words[n] for n in new])
+            for n in new:
+                found[n] = learned[words[n]]
+            if len(self.known) + len(learned) > self.cached_words:
+                self.known.clear()
+            if len(learned) <= self.cached_words:
+                self.known.update(learned)
+        return found
 
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text."""

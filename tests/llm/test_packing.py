@@ -81,6 +81,15 @@ def test_words_encode_as_whole_texts_do(texts):
     ]
 
 
+def test_more_distinct_words_than_the_cache_holds():
+    with open(vocabulary_file(), encoding="utf-8") as file:
+        definition = file.read()
+    encode, plain = WordEncoder(definition, cached_words=4), Tokenizer.from_str(definition)
+    for text in ("one two three", "one two 1 22 333 4444 55555 three", "two six", "one two"):
+        assert encode(pa.array([text]))[0].tolist() == plain.encode(text, add_special_tokens=False).ids
+        assert len(encode.known) <= 4
+
+
 def test_differencing_is_even():
     parts = divide([8, 7, 6, 5, 4], 2)
     assert sorted(sum([8, 7, 6, 5, 4][n] for n in part) for part in parts) == [14, 16]
