@@ -4,12 +4,16 @@ An item may differ from its copy by a share of its characters. Cut into one
 piece more than the errors allowed, at least one piece must occur unchanged
 (pigeonhole). All pieces of all items are looked up in one pass over a text,
 and the surroundings of each hit are checked with Myers' bit-parallel edit
-distance.
+distance. In a short item one other character often makes another question,
+and its letters may lie inside longer words, so short items must occur
+unchanged and as whole words.
 """
 
 from __future__ import annotations
 
 import math
+import re
+import unicodedata
 import uuid
 
 import ahocorasick
@@ -21,6 +25,11 @@ from sparselane.session import read_table
 
 MATCHES = "array<struct<item_id:bigint,errors:int>>"
 MATCHERS: dict[str, Matcher] = {}
+#: Letters of scripts without spaces between words: Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = re.compile(
+    "[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff"
+    "\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]"
+)
 
 
 def normalised(text: str | None) -> str:
@@ -28,6 +37,17 @@ def normalised(text: str | None) -> str:
     return " ".join((text or "").lower().split())
 
 
+def _in_spaced_word(character: str) -> bool:
+    return unicodedata.category(character)[0] in "LMN" and not UNSPACED.match(character)
+
+
+def whole_words(text: str, start: int, end: int) -> bool:
+    """Whether text[start:end] neither begins nor ends inside a word."""
+    return not any(
+        0 < at < len(text) and _in_spaced_word(text[at - 1]) and _in_spaced_word(text[at]) for at in (start, end)
+    )
+
+
 def fewest_errors(pattern_masks: dict[str, int], length: int, text: str) -> int:
     """The smallest edit distance of a pattern to any part of `text` (Myers, 1999)."""
     full = (1 << length) - 1
@@ -52,13 +72,17 @@ def fewest_errors(pattern_masks: dict[str, int], length: int, text: str) -> int:
 
 
 class Matcher:
-    """Finds items in texts with up to `error_rate` edits for each character of the item."""
+    """Finds items in texts with up to `error_rate` edits for each character of the item.
 
-    def __init__(self, items: list[tuple[int, str]], error_rate: float):
+    Items below `shortest_edited` characters are found unchanged and as whole words only.
+    """
+
+    def __init__(self, items: list[tuple[int, str]], error_rate: float, shortest_edited: int = 0):
+        self.shortest_edited = shortest_edited
         self.items = []
         pieces: dict[str, list[tuple[int, int]]] = {}
         for item_id, text in items:
-            budget = int(len(text) * error_rate)
+            budget = int(len(text) * error_rate) if len(text) >= shortest_edited else 0
             masks: dict[str, int] = {}
             for at, character in enumerate(text):
                 masks[character] = masks.get(character, 0) | 1 << at
@@ -86,6 +110,8 @@ class Matcher:
                     continue
                 seen.add((item, start))
                 _, length, budget, masks = self.items[item]
+                if length < self.shortest_edited and not whole_words(text, start, start + length):
+                    continue
                 around = text[max(0, start - budget) : start + length + budget]
                 errors = fewest_errors(masks, length, around)
                 if errors <= budget:
@@ -94,13 +120,14 @@ class Matcher:
 
 
 def benchmark_matches(
-    text: Column, benchmark: DataFrame, error_rate: float = 0.06, shortest: int = 32, block_bytes: int = 16 << 20
+    text: Column, benchmark: DataFrame, error_rate: float = 0.06, shortest_edited: int = 32, block_bytes: int = 16 << 20
 ) -> Column:
     """An array of the `benchmark` items (item_id, text) that occur in each text, with their errors.
 
     Upper and lower case and the amount of white space don't matter. Items
-    shorter than `shortest` characters, null ones included, are never found,
-    since ordinary prose holds them by chance. Repeated items are found once
+    shorter than `shortest_edited` characters are found where they stand
+    unchanged as whole words, so an item of one common word is found in most
+    texts. Null and empty items are never found. Repeated items are found once
     for each row. A null text and an empty benchmark give empty arrays. The
     benchmark is sent to the executors in blocks of about `block_bytes`, and
     each block is looked up in every text.
@@ -110,15 +137,15 @@ def benchmark_matches(
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(total / block_bytes))
     found = [
-        _matches_in_block(spark, items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == n), error_rate, shortest)(text)
+        _matches_in_block(spark, items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == n), error_rate, shortest_edited)(text)
         for n in range(blocks)
     ]
     return F.concat(*found) if blocks > 1 else found[0]
 
 
-def _matches_in_block(spark: SparkSession, items: DataFrame, error_rate: float, shortest: int):
+def _matches_in_block(spark: SparkSession, items: DataFrame, error_rate: float, shortest_edited: int):
     texts = [(row["item_id"], normalised(row["text"])) for row in items.toLocalIterator()]
-    shared = spark.sparkContext.broadcast([(i, text) for i, text in texts if len(text) >= shortest])
+    shared = spark.sparkContext.broadcast([(i, text) for i, text in texts if text])
 
     name = uuid.uuid4().hex
 
@@ -126,7 +153,7 @@ def _matches_in_block(spark: SparkSession, items: DataFrame, error_rate: float,
     def matches(texts: pa.Array) -> pa.Array:
         if name not in MATCHERS:
             MATCHERS.clear()
-            MATCHERS[name] = Matcher(shared.value, error_rate)
+            MATCHERS[name] = Matcher(shared.value, error_rate, shortest_edited)
         find = MATCHERS[name]
         kind = pa.list_(pa.struct([("item_id", pa.int64()), ("errors", pa.int32())]))
         return pa.array([find(text.as_py()) for text in texts], kind)

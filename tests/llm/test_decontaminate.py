@@ -53,6 +53,24 @@ def test_odd_rows(spark):
     assert without_benchmark(documents(spark, []), benchmark).count() == 0
 
 
+def test_short_items(spark):
+    """Found unchanged as whole words, also in scripts without spaces; the questions are made up for the test."""
+    items = [(1, "Who wrote Faust?"), (2, "水在标准大气压下的沸点是多少摄氏度"), (3, "art"), (4, " "), (5, "日本で一番高い山は何ですか。")]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    texts = {
+        "Quiz: who  wrote\nFaust? Goethe.": [1],
+        "Who wrote Fausta?": [],
+        "请问水在标准大气压下的沸点是多少摄氏度呢": [2],
+        "a party, smart and arty": [],
+        "a party (art)": [3],
+        "問題:日本で一番高い山は何ですか。富士山": [5],
+    }
+    table = documents(spark, list(enumerate(texts)))
+    rows = table.select("doc_id", benchmark_matches(F.col("text"), benchmark).alias("found")).collect()
+    assert {r["doc_id"]: [m["item_id"] for m in r["found"]] for r in rows} == dict(enumerate(texts.values()))
+    assert {r["doc_id"] for r in without_benchmark(table, benchmark).collect()} == {1, 3}
+
+
 def test_small_blocks_find_the_same(spark):
     items = spark.createDataFrame([(n, PROSE[n:]) for n in range(20)], "item_id bigint, text string")
     table = documents(spark, [(1, PROSE), (2, "x")])
