@@ -18,6 +18,12 @@ def feature_dictionary(examples: DataFrame) -> DataFrame:
     return numbered.select("j", (F.col("_n") + 1).alias("new_j"))
 
 
+def with_shared_ids(dictionary: DataFrame, own: int, shared: int) -> DataFrame:
+    """The dictionary with the first `own` new ids as they are, and all later ones dealt over `shared` ids after them."""
+    later = F.lit(own + 1) + F.pmod(F.col("new_j") - (own + 1), F.lit(shared))
+    return dictionary.select("j", F.when(F.col("new_j") <= own, F.col("new_j")).otherwise(later).cast("bigint").alias("new_j"))
+
+
 def with_new_ids(examples: DataFrame, dictionary: DataFrame) -> DataFrame:
     """(i, label, features) under the new ids, in ascending order, with repeated ids added up."""
     entries = examples.select("i", "label", F.explode_outer("features").alias("e"))
