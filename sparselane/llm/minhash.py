@@ -38,6 +38,7 @@ DEVIATIONS = 5.0
 SLICE_BYTES = 8 << 20  # text of a group that meets in one task; larger groups are cut into slices
 SLICE_CLASSES = 10_000
 TEXT_AT_ONCE = 1 << 20
+FILTER_BITS = 1 << 27  # 16 MiB
 
 _random = np.random.default_rng(13)
 BYTE_KEYS = _random.integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -235,6 +236,30 @@ def _confirmed_links(words: int, similarity: float):
     return links
 
 
+def likely_in(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The `rows` (__row, text) that `wanted` (__row) names, and a few others.
+
+    A broadcast bitmap of fixed size drops most of the rest where they are read,
+    so that a join need not shuffle their texts. Where `wanted` fills the bitmap,
+    only that saving is lost.
+    """
+    bit = F.pmod(F.xxhash64(ROW), F.lit(FILTER_BITS))
+    marks = wanted.select(bit.alias("bit")).selectExpr("bit >> 6 AS at", "shiftleft(1L, cast(bit & 63 AS int)) AS mark")
+    marks = marks.groupBy("at").agg(F.bit_or("mark").alias("marks")).toArrow()
+    bitmap = np.zeros(FILTER_BITS // 64, np.uint64)
+    bitmap[marks["at"].to_numpy()] = marks["marks"].to_numpy().view(np.uint64)
+    shared = rows.sparkSession.sparkContext.broadcast(bitmap)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = batch["bit"].to_numpy()
+            hit = shared.value[bits >> 6] >> (bits & 63).astype(np.uint64) & np.uint64(1)
+            yield batch.select([ROW, "text"]).filter(pa.array(hit.astype(bool)))
+
+    named = rows.select(ROW, "text")
+    return named.withColumn("bit", bit).mapInArrow(run, named.schema)
+
+
 SET_SCHEMA = "n_shingles bigint, same binary, bands array<bigint>, packed binary"
 
 
@@ -305,7 +330,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 2, similarity: fl
     wanted = stored(
         in_group.join(classes, "node").select("node", "group", F.col(f"first.{ROW}").alias(ROW)), "candidate-rows"
     )
-    texts = stored(keyed.select(ROW, "text").join(wanted, ROW).select("group", "node", "text"), "candidate-texts")
+    texts = stored(likely_in(keyed, wanted).join(wanted, ROW).select("group", "node", "text"), "candidate-texts")
     sizes = stored(
         texts.groupBy("group").agg(F.ceil(F.sum(F.octet_length("text")) / SLICE_BYTES).cast("int").alias("parts")),
         "candidate-groups",
