@@ -7,6 +7,7 @@ Each function takes the session and the folder holding the input tables
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparselane.numbering import in_order, number_rows
 from sparselane.operators.features import feature_dictionary, with_new_ids
@@ -27,6 +28,13 @@ def examples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return libsvm.examples_unnumbered(svm_lines(spark, tables_dir))
 
 
+def parsed_lines(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
+    """All non-blank LIBSVM lines, parsed once into `folder`; only invalid ones keep their text."""
+    parsed = libsvm.parse_libsvm(svm_lines(spark, tables_dir))
+    parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def libsvm_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Numbered examples: i, file, line_no, label, features."""
     return libsvm.read_libsvm_rows(read_table(spark, tables_dir, "svm_lines"))

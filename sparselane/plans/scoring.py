@@ -38,8 +38,7 @@ def example_log_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_examples(rows: DataFrame, weights: DataFrame) -> DataFrame:
     """(i, file, line_no, label, z, p) for every example."""
-    margins = scoring.row_margins(rows, weights)
-    return rows.select("i", "file", "line_no", "label").join(margins, "i").select(
+    return scoring.with_margins(rows, weights).select(
         "i", "file", "line_no", "label", "z", sigmoid(F.col("z")).alias("p")
     )
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sparselane.functions.numeric import LN2, log_loss_nats, sigmoid
 from sparselane.operators import train
 from sparselane.operators.linalg import bounded_broadcast, zero_weights
-from sparselane.plans.ingest import examples, libsvm_quarantine, libsvm_rows
+from sparselane.plans.ingest import examples, libsvm_rows, parsed_lines
 from sparselane.session import new_folder
 from sparselane.sources import libsvm
 
@@ -25,15 +25,13 @@ def _write_back(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
-def write_training(
-    spark: SparkSession, tables_dir: str, weights: DataFrame, losses: DataFrame | None, folder: str
-) -> DataFrame:
+def write_training(parsed: DataFrame, weights: DataFrame, losses: DataFrame | None, folder: str) -> DataFrame:
     """Write `weights`, `losses` (if any) and the `quarantine` of invalid lines below `folder`; returns the weights."""
     weights.write.parquet(f"{folder}/weights")
     if losses is not None:
         losses.write.parquet(f"{folder}/losses")
-    libsvm_quarantine(spark, tables_dir).write.parquet(f"{folder}/quarantine")
-    return spark.read.parquet(f"{folder}/weights")
+    libsvm.invalid_lines(parsed).write.parquet(f"{folder}/quarantine")
+    return parsed.sparkSession.read.parquet(f"{folder}/weights")
 
 
 # ---------------------------------------------------------------- 1/√t momentum, no intercept
@@ -45,9 +43,10 @@ def decay_model(spark: SparkSession, tables_dir: str, **options) -> train.Moment
 
 def momentum_decay_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Ten momentum steps at rate 1/√t with L2 0.1; the weights table, with losses in bits beside it."""
-    model = decay_model(spark, tables_dir)
-    losses = model.loss_frame(spark, bits=True)
-    return write_training(spark, tables_dir, model.weights, losses, folder or new_folder(spark, "decay"))
+    folder = folder or new_folder(spark, "decay")
+    parsed = parsed_lines(spark, tables_dir, f"{folder}/parsed")
+    model = train.fit_decay(libsvm.valid_examples(parsed))
+    return write_training(parsed, model.weights, model.loss_frame(spark, bits=True), folder)
 
 
 def momentum_decay_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,9 +125,10 @@ def bias_model(spark: SparkSession, tables_dir: str, **options) -> train.Momentu
 
 def momentum_bias_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """100 momentum steps at rate 1 with a bias starting at the prior log-odds; losses in nats beside the weights."""
-    model = bias_model(spark, tables_dir)
-    losses = model.loss_frame(spark, bits=False)
-    return write_training(spark, tables_dir, model.weights, losses, folder or new_folder(spark, "bias"))
+    folder = folder or new_folder(spark, "bias")
+    parsed = parsed_lines(spark, tables_dir, f"{folder}/parsed")
+    model = train.fit_bias(libsvm.valid_examples(parsed))
+    return write_training(parsed, model.weights, model.loss_frame(spark, bits=False), folder)
 
 
 def momentum_bias_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -178,8 +178,10 @@ def _sgd_frame(spark: SparkSession, model: train.SGDModel, with_iterations: bool
 
 def sgd_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Ten gradient steps with L2 0.1; j = written id, j = 0 the intercept."""
-    model = train.fit_sgd_examples(examples(spark, tables_dir), iterations=10)
-    return write_training(spark, tables_dir, _sgd_frame(spark, model, False), None, folder or new_folder(spark, "sgd"))
+    folder = folder or new_folder(spark, "sgd")
+    parsed = parsed_lines(spark, tables_dir, f"{folder}/parsed")
+    model = train.fit_sgd_examples(libsvm.valid_examples(parsed), iterations=10)
+    return write_training(parsed, _sgd_frame(spark, model, False), None, folder)
 
 
 def sgd_until_converged(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -218,7 +220,12 @@ def distributed_fit(
     With `original`, the divisor is the largest row id and the weights cover
     ids 0..m−1, so feature m is never learned.
     """
-    rows = libsvm_rows(spark, tables_dir).persist()
+    if original:  # its divisor is a row number
+        rows = libsvm_rows(spark, tables_dir)
+    else:
+        parsed = parsed_lines(spark, tables_dir, new_folder(spark, "parsed"))
+        rows = libsvm.valid_examples(parsed).withColumn("i", F.xxhash64("file", "line_no"))
+    rows = rows.persist()
     try:
         cells, labels, prof = _distributed_inputs(rows)
         m = 0 if prof["m"] is None else int(prof["m"])

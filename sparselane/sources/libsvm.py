@@ -19,6 +19,8 @@ Rules:
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,7 +32,8 @@ FEATURE_TYPE = T.ArrayType(
     T.StructType([T.StructField("j", T.LongType()), T.StructField("x", T.DoubleType())])
 )
 
-_LABEL_PATTERN = rf"^{DECIMAL}$"
+# \z is the very end; $ would also match before a carriage return there.
+_LABEL_PATTERN = rf"^{DECIMAL}\z"
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -44,9 +47,11 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     relative to `path`. Both passes must see the same split plan, which
     holds for a fixed file listing.
     """
-    root = path.rstrip("/").split(":", 1)[-1]
+    root = re.sub(r"^[A-Za-z][\w+.-]*:(//[^/]*)?", "", path.rstrip("/"))
+    # file_path is encoded as in a URL, but for the plus sign
+    decoded = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     raw = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("path"),
+        decoded.alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("_id"),
         F.regexp_replace(F.col("value"), "\r$", "").alias("line"),
@@ -59,7 +64,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     numbered = raw.join(splits, ["path", "split_start"])
-    relative = F.expr(f"substr(path, instr(path, '{root}') + {len(root) + 1})")
+    relative = F.substring("path", F.instr("path", F.lit(root)) + len(root), F.length("path"))
     return numbered.select(
         F.regexp_replace(relative, "^/+", "").alias("file"),
         (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("bigint").alias("line_no"),
@@ -74,7 +79,7 @@ def is_blank(line: Column) -> Column:
 
 # A valid entry with the spaces before it: the id, a colon and a decimal
 # value, followed by a space or the end of the line.
-_ENTRY = rf"(?:^| +){NON_NEGATIVE_INTEGER}:{DECIMAL}(?= |$)"
+_ENTRY = rf"(?:^| +){NON_NEGATIVE_INTEGER}:{DECIMAL}(?= |\z)"
 
 
 def parse_libsvm(lines: DataFrame) -> DataFrame:
@@ -110,7 +115,7 @@ def parse_libsvm(lines: DataFrame) -> DataFrame:
     reason = (
         F.when(~F.col("_head").rlike(_LABEL_PATTERN), F.lit("bad_label"))
         .when((label < 0.0) | (label > 1.0), F.lit("label_range"))
-        .when(~leftover.rlike("^ *$"), F.lit("bad_token"))
+        .when(~leftover.rlike(r"^ *\z"), F.lit("bad_token"))
         .when(~F.coalesce(numbers_fit, F.lit(False)), F.lit("bad_token"))
     )
     valid = F.col("reason").isNull()
@@ -131,22 +136,28 @@ def parse_libsvm(lines: DataFrame) -> DataFrame:
     )
 
 
+def valid_examples(parsed: DataFrame) -> DataFrame:
+    """The examples (file, line_no, label, features) of parsed lines."""
+    return parsed.filter(F.col("reason").isNull()).select("file", "line_no", "label", "features")
+
+
+def invalid_lines(parsed: DataFrame) -> DataFrame:
+    """The parsed lines that fail validation: file, line_no, line, reason."""
+    return parsed.filter(F.col("reason").isNotNull()).select("file", "line_no", "line", "reason")
+
+
 def examples_unnumbered(lines: DataFrame) -> DataFrame:
     """Valid examples as (file, line_no, label, features), without row numbers.
 
     Training and statistics need no row number, so they skip the numbering
     shuffle and use this form.
     """
-    return parse_libsvm(lines).filter(F.col("reason").isNull()).select(
-        "file", "line_no", "label", "features"
-    )
+    return valid_examples(parse_libsvm(lines))
 
 
 def quarantine_libsvm(lines: DataFrame) -> DataFrame:
     """Non-blank lines that fail validation: file, line_no, line, reason."""
-    return parse_libsvm(lines).filter(F.col("reason").isNotNull()).select(
-        "file", "line_no", "line", "reason"
-    )
+    return invalid_lines(parse_libsvm(lines))
 
 
 def read_libsvm_rows(lines: DataFrame) -> DataFrame:
@@ -261,7 +272,7 @@ def to_ml_frame(examples: DataFrame, size: int | None = None) -> DataFrame:
     features is struct<type, size, indices, values>: type 0 (sparse), size
     the largest written id, each entry at written id minus 1, indices
     strictly ascending and repeated ids merged. Feature id 0 makes the job
-    fail.
+    fail. Examples without row numbers give (label, features).
     """
     if size is None:
         m = max_feature_id(examples)
@@ -273,7 +284,7 @@ def to_ml_frame(examples: DataFrame, size: int | None = None) -> DataFrame:
         F.transform(entries, _zero_based_index).alias("indices"),
         entries["x"].alias("values"),
     )
-    return examples.select("i", "label", vector.alias("features"))
+    return examples.select(*[c for c in ("i", "label") if c in examples.columns], vector.alias("features"))
 
 
 def write_libsvm(examples: DataFrame, folder: str) -> None:

@@ -37,11 +37,11 @@ MATRIX_SCHEMA = T.StructType(
 
 
 def _integer(field: Column) -> Column:
-    return F.when(field.rlike(rf"^{INTEGER}$"), field.try_cast("bigint"))
+    return F.when(field.rlike(rf"^{INTEGER}\z"), field.try_cast("bigint"))
 
 
 def _decimal(field: Column) -> Column:
-    value = F.when(field.rlike(rf"^{DECIMAL}$"), field.try_cast("double"))
+    value = F.when(field.rlike(rf"^{DECIMAL}\z"), field.try_cast("double"))
     return F.when(is_finite(value), value)
 
 
