@@ -16,9 +16,10 @@ Three families:
 * `fit_sgd` — full-batch gradient descent with an L2 shrink of every
   component, intercept included, and a relative-change stopping rule.
 * `fit_momentum_table` — the same momentum rule with weights, velocities and
-  gradients held as distributed tables and joined to the cells; the
-  weights never reach the driver, and each step is written to the shared
-  folder, which cuts the lineage and lets a stopped run resume.
+  gradients held as a distributed table. The examples lie in stored blocks,
+  which get the weights of their own ids at each step; the whole vector never
+  reaches the driver. Each step is written to the shared folder, which cuts
+  the lineage and lets a stopped run resume.
 
 Training state can be saved after each iteration into a Parquet table
 (iteration, j, weight, velocity, loss) in a shared folder; a run given the
@@ -41,9 +42,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparselane.functions.numeric import LN2, sigmoid
-from sparselane.functions.numeric import log_loss_nats as loss_expr
-from sparselane.session import cut_lineage, new_folder
+from sparselane.functions.numeric import LN2
+from sparselane.operators.blocks import LOSS_ID, Blocks
+from sparselane.session import new_folder
 from sparselane.sources.libsvm import FEATURE_TYPE
 
 # Widest weight vector held on the driver and broadcast to tasks (8 bytes
@@ -259,16 +260,6 @@ def dense_frame(spark: SparkSession, values: np.ndarray, name: str, offset: int
 SPLITS_PER_TRAINING_PARTITION = 8
 
 
-def _cells_and_labels(data: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(i, j, x) and (i, label) of examples, keyed by file and line where they have them."""
-    if {"file", "line_no"} <= set(data.columns):
-        key = F.struct("file", "line_no").alias("i")
-    else:  # number the rows once, so that a lost executor can't renumber them
-        data = cut_lineage(data.withColumn("_row", F.monotonically_increasing_id()))
-        key = F.col("_row").alias("i")
-    return data.select(key, F.inline("features")), data.select(key, "label")
-
-
 def _start_state(spark: SparkSession, width: int, initial: dict[int, float]) -> DataFrame:
     """(j, weight, velocity) for ids 0 to width - 1, zero but for the `initial` weights."""
     weight = F.lit(0.0)
@@ -282,10 +273,9 @@ def _momentum_with_table(
 ) -> MomentumModel:
     """The momentum rule with weights as a table, for models wider than `DENSE_LIMIT`."""
     spark = data.sparkSession
-    cells, labels = _cells_and_labels(data)
     folder = state_dir or new_folder(spark, "momentum-state")
     table = fit_momentum_table(
-        cells, labels, _start_state(spark, width, initial or {}), iterations, schedule, momentum=momentum, l2=l2,
+        data, _start_state(spark, width, initial or {}), iterations, schedule, momentum=momentum, l2=l2,
         divisor=n, state_dir=folder, stop_after=stop_after,
     )
     losses = [(r["iteration"], r["loss"]) for r in saved_losses(spark, folder).orderBy("iteration").collect()]
@@ -298,11 +288,9 @@ def training_frame(examples: DataFrame):
 
     Splits are merged without a shuffle down to one partition per
     `SPLITS_PER_TRAINING_PARTITION` splits, never below the session's
-    default parallelism. `file` and `line_no` are kept when present; they
-    key the rows if the model is too wide for the driver.
+    default parallelism.
     """
-    keys = [c for c in ("file", "line_no") if c in examples.columns]
-    data = examples.select(*keys, "label", F.col("features").cast(FEATURE_TYPE))
+    data = examples.select("label", F.col("features").cast(FEATURE_TYPE))
     current = data.rdd.getNumPartitions()
     floor = data.sparkSession.sparkContext.defaultParallelism
     target = max(floor, -(-current // SPLITS_PER_TRAINING_PARTITION))
@@ -443,16 +431,17 @@ def _sgd_with_table(data, n, width, iterations, step, l2, initial_intercept, tol
     Only ids that occur are trained; the others keep the weight 0.
     """
     spark = data.sparkSession
-    cells, labels = _cells_and_labels(with_bias_entry(data))
+    examples = with_bias_entry(data)
+    ids = examples.select(F.explode("features.j").alias("j")).distinct()
     start = F.when(F.col("j") == 0, float(initial_intercept)).otherwise(0.0)
-    state = cells.select("j").distinct().select("j", start.alias("weight"), F.lit(0.0).alias("velocity"))
+    state = ids.select("j", start.alias("weight"), F.lit(0.0).alias("velocity"))
     folder = new_folder(spark, "descent-state")
     trained = fit_momentum_table(
-        cells, labels, state, iterations, inverse_sqrt_rate(step), l2=l2 * n, divisor=n, state_dir=folder, tolerance=tolerance
+        examples, state, iterations, inverse_sqrt_rate(step), l2=l2 * n, divisor=n, state_dir=folder, tolerance=tolerance
     ).select("j", "weight")
     intercept = trained.where("j = 0").first()
-    ids = spark.range(1, width + 1).select(F.col("id").alias("j"))
-    weights = ids.join(trained, "j", "left").select("j", F.coalesce("weight", F.lit(0.0)).alias("weight"))
+    known = spark.range(1, width + 1).select(F.col("id").alias("j"))
+    weights = known.join(trained, "j", "left").select("j", F.coalesce("weight", F.lit(0.0)).alias("weight"))
     return SGDModel(
         weights=weights,
         intercept=float(intercept["weight"]) if intercept else float(initial_intercept),
@@ -486,8 +475,7 @@ def fit_sgd_examples(examples: DataFrame, iterations: int = 10, **options) -> SG
 
 
 def fit_momentum_table(
-    cells: DataFrame,
-    labels: DataFrame,
+    examples: DataFrame,
     state: DataFrame,
     iterations: int,
     schedule: Schedule,
@@ -500,79 +488,49 @@ def fit_momentum_table(
 ) -> DataFrame:
     """Momentum descent with weights as a table; returns (j, weight, velocity).
 
-    cells is (i, j, x), labels (i, label) for every example, state
-    (j, weight, velocity). Per step: z_i = Σ x·w over the cells of i that
-    have a weight row; δ_i = p_i − y_i; G_j = Σ x·δ over the cells of j;
-    v ← μ·v + (G + λ·w)/divisor, w ← w − rate(t)·v for weights with a row;
-    weights whose id has no cell keep G = 0. `divisor` defaults to the
-    number of examples. With a `tolerance`, training stops after a step from
-    the second on whose change has a Euclidean norm below tolerance·max(‖w‖, 1). Each new state is written under `state_dir` (or a
-    fresh folder in the shared checkpoint folder) and read back, so plans
-    never grow and a lost executor only recomputes one step.
-
-    The weights are never gathered in one place: every join is a
-    sort-merge join. The cells and labels are cached by row id, for the
-    gradient join with the residuals. The margin join with the weights
-    shuffles the cells by feature id in every step, so that adaptive
-    execution can split a feature that is present in most rows; a cached
-    partition could not be split.
+    examples is (label, features), state (j, weight, velocity). Per step:
+    z_i = Σ x·w over the entries of i that have a weight row; δ_i = p_i − y_i;
+    G_j = Σ x·δ over the entries of j; v ← μ·v + (G + λ·w)/divisor,
+    w ← w − rate(t)·v for weights with a row; weights whose id has no entry keep
+    G = 0. `divisor` defaults to the number of examples. With a `tolerance`,
+    training stops after a step from the second on whose change has a Euclidean
+    norm below tolerance·max(‖w‖, 1). Each new state is written under
+    `state_dir` (or a fresh folder in the shared checkpoint folder) and read
+    back, so plans never grow and a lost executor only recomputes one step.
+
+    The weights are never gathered in one place, and the entries are never
+    shuffled: they are stored once in blocks, and each step sends a block the
+    weights of the ids that occur in it.
     """
-    spark = cells.sparkSession
+    spark = examples.sparkSession
     folder = state_dir or new_folder(spark, "weights")
-    n = float(divisor) if divisor is not None else float(labels.count())
-    if n == 0.0:
-        raise ValueError("the gradient divisor is 0")
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    cached_cells = cells.select("i", "j", "x").filter(F.col("x").isNotNull()).repartition(parts, "i").persist()
-    cached_labels = labels.select("i", "label").repartition(parts, "i").persist()
     current = state.select("j", "weight", "velocity")
     start, saved = last_save(spark, state_dir, state.count() if state_dir else 0)
     if start > 0:
         current = saved.filter(F.col("j") >= 0).select("j", "weight", "velocity")
     last = iterations if stop_after is None else min(iterations, stop_after)
-    try:
+    nothing = F.lit(None).cast("double")
+    # the loss takes the place of a weight with the id -1
+    loss_row = spark.range(1).select(F.lit(-1).cast("bigint").alias("j"), nothing.alias("weight"), nothing.alias("velocity"))
+    with Blocks(examples) as blocks:
+        n = float(divisor) if divisor is not None else float(blocks.examples)
+        if n == 0.0:
+            raise ValueError("the gradient divisor is 0")
         for t in range(start + 1, last + 1):
-            weights = current.select("j", F.col("weight").alias("_w"))
-            margins = (
-                cached_cells.join(weights.hint("merge"), "j")
-                .groupBy("i")
-                .agg(F.sum(F.col("x") * F.col("_w")).alias("z"))
-            )
-            scored = cached_labels.join(margins.hint("merge"), "i", "left").select(
-                "i", "label", F.coalesce(F.col("z"), F.lit(0.0)).alias("z")
-            )
-            loss = scored.agg(F.avg(loss_expr(F.col("z"), F.col("label"))).alias("loss"))
-            delta = scored.select("i", (sigmoid(F.col("z")) - F.col("label")).alias("_d"))
-            grad = (
-                cached_cells.join(delta.hint("merge"), "i")
-                .groupBy("j")
-                .agg(F.sum(F.col("x") * F.col("_d")).alias("_g"))
-            )
-            velocity = F.lit(momentum) * F.col("velocity") + (
-                F.coalesce(F.col("_g"), F.lit(0.0)) + F.lit(l2) * F.col("weight")
-            ) / F.lit(n)
-            stepped = (
-                current.join(grad.hint("merge"), "j", "left")
-                .select("j", "weight", velocity.alias("velocity"))
-                .select(
-                    F.lit(t).cast("int").alias("iteration"),
-                    "j",
-                    (F.col("weight") - F.lit(schedule(t)) * F.col("velocity")).alias("weight"),
-                    "velocity",
-                    F.lit(None).cast("double").alias("loss"),
-                )
-            )
-            loss_row = loss.select(
-                F.lit(t).cast("int").alias("iteration"),
-                F.lit(-1).cast("bigint").alias("j"),
-                F.lit(None).cast("double").alias("weight"),
-                F.lit(None).cast("double").alias("velocity"),
-                "loss",
-            )
+            sums = blocks.sums(current.select("j", "weight", F.lit(0.0).alias("move")))
+            sums = sums.select(F.when(F.col("j") == LOSS_ID, -1).otherwise(F.col("j")).alias("j"), "value")
+            gradient = F.coalesce(F.col("value"), F.lit(0.0)) + F.lit(l2) * F.col("weight")
+            velocity = F.lit(momentum) * F.col("velocity") + gradient / F.lit(n)
             save = uuid.uuid4().hex
-            stepped.unionByName(loss_row).withColumn("save", F.lit(save)).write.mode("append").partitionBy(
-                "iteration"
-            ).parquet(folder)
+            stepped = current.unionByName(loss_row).join(sums, "j", "left").withColumn("velocity", velocity)
+            stepped.select(
+                F.lit(t).cast("int").alias("iteration"),
+                "j",
+                (F.col("weight") - F.lit(schedule(t)) * F.col("velocity")).alias("weight"),
+                "velocity",
+                F.when(F.col("j") == -1, F.col("value") / blocks.examples).alias("loss"),
+                F.lit(save).alias("save"),
+            ).write.mode("append").partitionBy("iteration").parquet(folder)
             current = (
                 spark.read.schema(STATE_SCHEMA)
                 .parquet(folder)
@@ -584,10 +542,7 @@ def fit_momentum_table(
                 change, norm = (math.sqrt(value or 0.0) for value in sums)
                 if schedule(t) * change < tolerance * max(norm, 1.0):
                     break
-        return current
-    finally:
-        cached_cells.unpersist()
-        cached_labels.unpersist()
+    return current
 
 
 # ---------------------------------------------------------------- presets

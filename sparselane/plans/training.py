@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparselane.functions.numeric import LN2, log_loss_nats, sigmoid
-from sparselane.operators import train
+from sparselane.operators import lbfgs, train
 from sparselane.operators.linalg import bounded_broadcast, zero_weights
 from sparselane.plans.ingest import examples, libsvm_rows, parsed_lines
 from sparselane.session import new_folder
@@ -199,17 +199,6 @@ def sgd_intercept(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- distributed weights
 
 
-def _distributed_inputs(rows: DataFrame):
-    cells = libsvm.to_coo(rows)
-    labels = rows.select("i", "label")
-    prof = rows.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.max("i").alias("max_i"),
-        F.max(F.array_max(F.col("features.j"))).alias("m"),
-    ).first()
-    return cells, labels, prof
-
-
 def distributed_fit(
     spark: SparkSession, tables_dir: str, steps: int, original: bool = False,
     state_dir: str | None = None, stop_after: int | None = None,
@@ -217,33 +206,18 @@ def distributed_fit(
     """Plain gradient steps (rate 0.1) with the weights as a distributed table.
 
     Weights cover ids 0..m (m the largest written id) and the divisor is n.
-    With `original`, the divisor is the largest row id and the weights cover
-    ids 0..m−1, so feature m is never learned.
+    With `original`, the divisor is the largest row number, n - 1, and the
+    weights cover ids 0..m−1, so feature m is never learned.
     """
-    if original:  # its divisor is a row number
-        rows = libsvm_rows(spark, tables_dir)
-    else:
-        parsed = parsed_lines(spark, tables_dir, new_folder(spark, "parsed"))
-        rows = libsvm.valid_examples(parsed).withColumn("i", F.xxhash64("file", "line_no"))
-    rows = rows.persist()
-    try:
-        cells, labels, prof = _distributed_inputs(rows)
-        m = 0 if prof["m"] is None else int(prof["m"])
-        if original:
-            divisor = 0 if prof["max_i"] is None else int(prof["max_i"])
-            if divisor == 0:
-                raise ValueError("the largest row id is 0, so the original divisor is 0")
-            width = m
-        else:
-            divisor = int(prof["n"])
-            width = m + 1
-        state = zero_weights(spark, width)
-        result = train.fit_momentum_table(
-            cells, labels, state, steps, train.constant_rate(0.1),
-            momentum=0.0, l2=0.0, divisor=divisor, state_dir=state_dir, stop_after=stop_after,
-        )
-    finally:
-        rows.unpersist()
+    rows = libsvm.valid_examples(parsed_lines(spark, tables_dir, new_folder(spark, "parsed")))
+    prof = train.profile(rows)
+    if original and prof.n <= 1:
+        raise ValueError("the largest row id is 0, so the original divisor is 0")
+    width = (prof.max_id or 0) + (0 if original else 1)
+    result = train.fit_momentum_table(
+        rows, zero_weights(spark, width), steps, train.constant_rate(0.1),
+        divisor=prof.n - 1 if original else prof.n, state_dir=state_dir, stop_after=stop_after,
+    )
     return result.select("j", "weight")
 
 
@@ -267,3 +241,18 @@ def distributed_resumed(spark: SparkSession, tables_dir: str, stop_after: int =
     state = new_folder(spark, "distributed-state")
     distributed_fit(spark, tables_dir, 10, state_dir=state, stop_after=stop_after)
     return distributed_fit(spark, tables_dir, 10, state_dir=state)
+
+
+# ---------------------------------------------------------------- weights wider than one machine
+
+
+def wide_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """(j, coefficient) of the regularised logistic model at its optimum, -1 being the intercept.
+
+    Writes the `objectives` after each solver step and the `quarantine` beside the model.
+    """
+    folder = folder or new_folder(spark, "wide")
+    parsed = parsed_lines(spark, tables_dir, f"{folder}/parsed")
+    model = lbfgs.fit_wide(libsvm.valid_examples(parsed))
+    steps = [(step, value) for step, value in enumerate(model.objectives)]
+    return write_training(parsed, model.coefficients, spark.createDataFrame(steps, "iteration int, objective double"), folder)

@@ -58,15 +58,13 @@ def test_bias_trainer(tiny, steps, intercept, expected, last_loss):
 
 
 def _distributed(spark, tiny_lines, steps, original=False):
-    rows = libsvm.read_libsvm_rows(tiny_lines)
-    cells = libsvm.to_coo(rows)
-    labels = rows.select("i", "label")
+    rows = libsvm.examples_unnumbered(tiny_lines)
     n = rows.count()
     m = rows.agg(F.max(F.array_max("features.j"))).first()[0]
     divisor = n - 1 if original else n
     width = m if original else m + 1
     out = train.fit_momentum_table(
-        cells, labels, zero_weights(spark, width), steps, train.constant_rate(0.1), divisor=divisor
+        rows, zero_weights(spark, width), steps, train.constant_rate(0.1), divisor=divisor
     )
     return {r["j"]: r["weight"] for r in out.collect()}
 
@@ -123,13 +121,12 @@ def test_bias_resume_matches_unbroken_run(spark, tiny, tmp_path):
 
 def test_distributed_resume_matches_unbroken_run(spark, tmp_path):
     lines = lines_frame(spark, TINY)
-    rows = libsvm.read_libsvm_rows(lines)
-    cells, labels = libsvm.to_coo(rows), rows.select("i", "label")
+    rows = libsvm.examples_unnumbered(lines)
     state = str(tmp_path / "table-state")
     start = zero_weights(spark, 5)
 
     def run(**kw):
-        out = train.fit_momentum_table(cells, labels, start, 3, train.constant_rate(0.1), divisor=5, **kw)
+        out = train.fit_momentum_table(rows, start, 3, train.constant_rate(0.1), divisor=5, **kw)
         return {r["j"]: r["weight"] for r in out.collect()}
 
     full = run()
