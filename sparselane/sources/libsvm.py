@@ -266,13 +266,14 @@ VECTOR_STRUCT = T.StructType(
 )
 
 
-def to_ml_frame(examples: DataFrame, size: int | None = None) -> DataFrame:
+def to_ml_frame(examples: DataFrame, size: int | None = None, keep: tuple[Column, ...] = ()) -> DataFrame:
     """Fixed-width sparse vectors in stored form: i, label, features.
 
     features is struct<type, size, indices, values>: type 0 (sparse), size
     the largest written id, each entry at written id minus 1, indices
     strictly ascending and repeated ids merged. Feature id 0 makes the job
-    fail. Examples without row numbers give (label, features).
+    fail. Examples without row numbers give (label, features). `keep` names further
+    columns of the examples to carry along.
     """
     if size is None:
         m = max_feature_id(examples)
@@ -284,10 +285,10 @@ def to_ml_frame(examples: DataFrame, size: int | None = None) -> DataFrame:
         F.transform(entries, _zero_based_index).alias("indices"),
         entries["x"].alias("values"),
     )
-    return examples.select(*[c for c in ("i", "label") if c in examples.columns], vector.alias("features"))
+    return examples.select(*[c for c in ("i", "label") if c in examples.columns], *keep, vector.alias("features"))
 
 
-def write_libsvm(examples: DataFrame, folder: str) -> None:
+def write_libsvm(examples: DataFrame, folder: str, compression: str = "none") -> None:
     """Write (label, features) as text lines `label j:x j:x ...`, which read back to the same numbers."""
     entries = F.transform("features", lambda e: F.concat(e["j"].cast("string"), F.lit(":"), e["x"].cast("string")))
-    examples.select(F.concat_ws(" ", F.col("label").cast("string"), entries)).write.text(folder)
+    examples.select(F.concat_ws(" ", F.col("label").cast("string"), entries)).write.text(folder, compression=compression)
