@@ -4,9 +4,8 @@ An item may differ from its copy by a share of its characters. Cut into one
 piece more than the errors allowed, at least one piece must occur unchanged
 (pigeonhole). All pieces of all items are looked up in one pass over a text,
 and the surroundings of each hit are checked with Myers' bit-parallel edit
-distance. In a short item one other character often makes another question,
-and its letters may lie inside longer words, so short items must occur
-unchanged and as whole words.
+distance. An item must also begin and end where words do, give or take the
+errors allowed, so that a short one is not found inside longer words.
 """
 
 from __future__ import annotations
@@ -41,10 +40,14 @@ def _in_spaced_word(character: str) -> bool:
     return unicodedata.category(character)[0] in "LMN" and not UNSPACED.match(character)
 
 
-def whole_words(text: str, start: int, end: int) -> bool:
-    """Whether text[start:end] neither begins nor ends inside a word."""
-    return not any(
-        0 < at < len(text) and _in_spaced_word(text[at - 1]) and _in_spaced_word(text[at]) for at in (start, end)
+def whole_words(text: str, start: int, end: int, errors: int = 0) -> bool:
+    """Whether text[start:end] begins and ends outside of words, or at most `errors` characters from there."""
+    return all(
+        any(
+            not 0 < at < len(text) or not (_in_spaced_word(text[at - 1]) and _in_spaced_word(text[at]))
+            for at in range(bound - errors, bound + errors + 1)
+        )
+        for bound in (start, end)
     )
 
 
@@ -72,17 +75,13 @@ def fewest_errors(pattern_masks: dict[str, int], length: int, text: str) -> int:
 
 
 class Matcher:
-    """Finds items in texts with up to `error_rate` edits for each character of the item.
+    """Finds items in texts as whole words, with up to `error_rate` edits for each character of the item."""
 
-    Items below `shortest_edited` characters are found unchanged and as whole words only.
-    """
-
-    def __init__(self, items: list[tuple[int, str]], error_rate: float, shortest_edited: int = 0):
-        self.shortest_edited = shortest_edited
+    def __init__(self, items: list[tuple[int, str]], error_rate: float):
         self.items = []
         pieces: dict[str, list[tuple[int, int]]] = {}
         for item_id, text in items:
-            budget = int(len(text) * error_rate) if len(text) >= shortest_edited else 0
+            budget = int(len(text) * error_rate)
             masks: dict[str, int] = {}
             for at, character in enumerate(text):
                 masks[character] = masks.get(character, 0) | 1 << at
@@ -110,7 +109,7 @@ class Matcher:
                     continue
                 seen.add((item, start))
                 _, length, budget, masks = self.items[item]
-                if length < self.shortest_edited and not whole_words(text, start, start + length):
+                if not whole_words(text, start, start + length, budget):
                     continue
                 around = text[max(0, start - budget) : start + length + budget]
                 errors = fewest_errors(masks, length, around)
@@ -120,14 +119,13 @@ class Matcher:
 
 
 def benchmark_matches(
-    text: Column, benchmark: DataFrame, error_rate: float = 0.06, shortest_edited: int = 32, block_bytes: int = 16 << 20
+    text: Column, benchmark: DataFrame, error_rate: float = 0.06, block_bytes: int = 16 << 20
 ) -> Column:
     """An array of the `benchmark` items (item_id, text) that occur in each text, with their errors.
 
-    Upper and lower case and the amount of white space don't matter. Items
-    shorter than `shortest_edited` characters are found where they stand
-    unchanged as whole words, so an item of one common word is found in most
-    texts. Null and empty items are never found. Repeated items are found once
+    Upper and lower case and the amount of white space don't matter. An item
+    is found as whole words with up to `error_rate` edits for each of its
+    characters, so one of a single common word is found in most texts. Null and empty items are never found. Repeated items are found once
     for each row. A null text and an empty benchmark give empty arrays. The
     benchmark is sent to the executors in blocks of about `block_bytes`, and
     each block is looked up in every text.
@@ -137,13 +135,21 @@ def benchmark_matches(
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(total / block_bytes))
     found = [
-        _matches_in_block(spark, items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == n), error_rate, shortest_edited)(text)
+        _matches_in_block(spark, items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == n), error_rate)(text)
         for n in range(blocks)
     ]
     return F.concat(*found) if blocks > 1 else found[0]
 
 
-def _matches_in_block(spark: SparkSession, items: DataFrame, error_rate: float, shortest_edited: int):
+def shared_matcher(name: str, items, error_rate: float) -> Matcher:
+    """The matcher of one broadcast block of items, built once for each Python worker."""
+    if name not in MATCHERS:
+        MATCHERS.clear()
+        MATCHERS[name] = Matcher(items.value, error_rate)
+    return MATCHERS[name]
+
+
+def _matches_in_block(spark: SparkSession, items: DataFrame, error_rate: float):
     texts = [(row["item_id"], normalised(row["text"])) for row in items.toLocalIterator()]
     shared = spark.sparkContext.broadcast([(i, text) for i, text in texts if text])
 
@@ -151,10 +157,7 @@ def _matches_in_block(spark: SparkSession, items: DataFrame, error_rate: float,
 
     @F.arrow_udf(MATCHES)
     def matches(texts: pa.Array) -> pa.Array:
-        if name not in MATCHERS:
-            MATCHERS.clear()
-            MATCHERS[name] = Matcher(shared.value, error_rate, shortest_edited)
-        find = MATCHERS[name]
+        find = shared_matcher(name, shared, error_rate)
         kind = pa.list_(pa.struct([("item_id", pa.int64()), ("errors", pa.int32())]))
         return pa.array([find(text.as_py()) for text in texts], kind)
 

@@ -29,10 +29,20 @@ def without_white_space(text: Column) -> Column:
     return text
 
 
-def create_index(spark: SparkSession, name: str, buckets: int | None = None) -> str:
-    """Create an empty digest index as an external table in the shared folder and return its name."""
+def create_index(spark: SparkSession, name: str, buckets: int | None = None, folder: str | None = None) -> str:
+    """Create an empty digest index in `folder` (by default a new one in the shared folder) and return its name."""
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    _append(spark.createDataFrame([], INDEX_SCHEMA), name, buckets, new_folder(spark, name))
+    _append(spark.createDataFrame([], INDEX_SCHEMA), name, buckets, folder or new_folder(spark, name))
+    return name
+
+
+def open_index(spark: SparkSession, name: str, buckets: int, folder: str) -> str:
+    """Open an index that an earlier session created in `folder` with `buckets` under the name `name`."""
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} (digest BINARY, keep_id BIGINT, load STRING) USING parquet "
+        f"CLUSTERED BY (digest) SORTED BY (digest) INTO {int(buckets)} BUCKETS LOCATION :folder",
+        args={"folder": folder},
+    )
     return name
 
 
@@ -47,7 +57,7 @@ def _buckets(spark: SparkSession, name: str) -> int:
     return int(described.first()["data_type"])
 
 
-def deduplicate(documents: DataFrame, index: str) -> DataFrame:
+def deduplicate(documents: DataFrame, index: str, load: str | None = None) -> DataFrame:
     """Decide for every row of `documents` (doc_id, text) whether it stays, and add new texts to `index`.
 
     Texts are equal when they are identical without ASCII white space. Of
@@ -55,11 +65,15 @@ def deduplicate(documents: DataFrame, index: str) -> DataFrame:
     smallest doc_id (null last), then the first stored row, so of fully repeated
     rows exactly one stays. A text that an earlier load brought is dropped
     and points at the row that stayed then. Null and empty texts are equal.
-    An empty table gives an empty result. Returns __row, doc_id, digest,
+    An empty table gives an empty result.
+
+    `load` names the load. One that stopped before its result was stored can be
+    repeated under its name: texts that it has already added to the index count as
+    new again. Without a name each call is a load of its own. Returns __row, doc_id, digest,
     keep_id, group_size (rows of this load with the text) and kept.
     """
     spark = documents.sparkSession
-    load = uuid.uuid4().hex
+    load = load or uuid.uuid4().hex
     source = documents if ROW in documents.columns else with_row(documents.select("doc_id", "text"))
     rows = stored(
         source.select(
@@ -100,10 +114,10 @@ def deduplicate(documents: DataFrame, index: str) -> DataFrame:
     )
 
 
-def keep_distinct(documents: DataFrame, index: str) -> DataFrame:
-    """The rows of `documents` that stay, with all their columns."""
+def keep_distinct(documents: DataFrame, index: str, load: str | None = None) -> DataFrame:
+    """The rows of `documents` that stay, with all their columns. See `deduplicate`."""
     keyed = with_row(documents)
-    dropped = deduplicate(keyed, index).where(~F.col("kept")).select(ROW)
+    dropped = deduplicate(keyed, index, load).where(~F.col("kept")).select(ROW)
     return keyed.join(dropped, ROW, "left_anti").select(*[F.col(f"`{name}`") for name in documents.columns])
 
 

@@ -223,6 +223,14 @@ def slices(texts: pa.Array, most_bytes: int = 8 << 20) -> Iterator[tuple[int, pa
         start = stop
 
 
+def shared_encoder(name: str, definition) -> WordEncoder:
+    """The encoder of one broadcast tokenizer file, built once for each Python worker."""
+    if name not in ENCODERS:
+        ENCODERS.clear()
+        ENCODERS[name] = WordEncoder(definition.value)
+    return ENCODERS[name]
+
+
 def pack(
     documents: DataFrame,
     tokenizer_file: str,
@@ -246,10 +254,7 @@ def pack(
     name = uuid.uuid4().hex
 
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if name not in ENCODERS:
-            ENCODERS.clear()
-            ENCODERS[name] = WordEncoder(definition.value)
-        encode = ENCODERS[name]
+        encode = shared_encoder(name, definition)
         packer = Packer(capacity, group_windows, TaskContext.get().partitionId() << 40)
         for batch in batches:
             texts = pc.fill_null(batch["text"], "")

@@ -42,6 +42,11 @@ def grown(tree: list[Shard], added: int = 1, weight: float = 1.0) -> list[Shard]
     return tree + [Shard(f"added{n}", "k0", n, weight) for n in range(start, start + added)]
 
 
+def planned_tree(shards: int, planned: int = 16) -> list[Shard]:
+    """An even tree of `planned` shards and, beyond them, single ones, each of which takes documents only into itself."""
+    return grown(even_tree(min(shards, planned)), max(0, shards - planned))
+
+
 def _winner(key: Column, children: Iterable[tuple[str, float, Column]]) -> Column:
     """The value of the child with the lowest draw -ln(u) / weight, u being uniform in (0, 1)."""
     draws = []
@@ -138,6 +143,6 @@ def documents_in_shards(spark: SparkSession, tables_dir: str, shards: int = 16)
     `law` names what holds: the key and the number of shards alone decide,
     and an added shard takes documents only into itself.
     """
-    tree = even_tree(shards)
+    tree = planned_tree(shards)
     placed = assign(read_table(spark, tables_dir, "documents"), tree, grown(tree))
     return placed.withColumn("law", F.lit("key"))

@@ -41,8 +41,11 @@ def _word_codes() -> np.ndarray:
 
 WORD_CODES = _word_codes()
 # cumulative products wrap around at 64 bits; since the base is odd, its inverse exists there
-POWERS = np.cumprod(np.append(np.uint64(1), np.full(PART_BYTES, BASE, np.uint64)))
-INVERSES = np.cumprod(np.append(np.uint64(1), np.full(PART_BYTES, pow(BASE, -1, 1 << 64), np.uint64)))
+def _powers(base: int, count: int) -> np.ndarray:
+    return np.cumprod(np.append(np.uint64(1), np.full(count, base, np.uint64)))
+
+
+POWERS, INVERSES = _powers(BASE, PART_BYTES), _powers(pow(BASE, -1, 1 << 64), PART_BYTES)
 
 
 class Model(NamedTuple):
@@ -54,15 +57,12 @@ class Model(NamedTuple):
 
 
 def hashed_grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Text number and feature number of every word, stem and pair of words, some at a time.
-
-    A run of over a million bytes without a gap counts as several words.
-    """
+    """Text number and feature number of every word, stem and pair of words, some at a time."""
     data, bounds = text_bytes(texts)
-    start = 0
+    start, size, powers, inverses = 0, PART_BYTES, POWERS, INVERSES
     hashes, owners = np.zeros(0, np.uint64), np.zeros(0, np.int64)
     while start < len(data):
-        codes = WORD_CODES[data[start : start + PART_BYTES]]
+        codes = WORD_CODES[data[start : start + size]]
         inside = codes > 0
         begins = inside.copy()
         begins[1:] &= ~inside[:-1]
@@ -70,28 +70,33 @@ def hashed_grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         begins[text_starts] = inside[text_starts]
         first = np.flatnonzero(begins)
         used = len(codes)
-        if start + used < len(data) and inside[-1] and len(first) > 1:
-            used, first = int(first[-1]), first[:-1]  # the last word may go on
+        if start + used < len(data) and inside[-1]:  # the last word may go on
+            if not first[-1]:
+                size *= 2
+                if size >= len(powers):
+                    powers, inverses = _powers(BASE, size), _powers(pow(BASE, -1, 1 << 64), size)
+                continue
+            used, first = int(first[-1]), first[:-1]
         if len(first):
-            new = np.add.reduceat(codes[:used] * POWERS[:used], first) * INVERSES[first]
+            new = np.add.reduceat(codes[:used] * powers[:used], first) * inverses[first]
             new ^= new >> np.uint64(29)
             known = len(hashes)
             hashes = np.concatenate([hashes, new])
             owners = np.concatenate([owners, np.searchsorted(bounds, first + start, side="right") - 1])
             yield owners[known:], _feature(new)
             room = np.minimum(bounds[owners[known:] + 1] - start, len(codes)) - first
-            for size in STEM_BYTES:
-                long = np.flatnonzero(room >= size)
-                letters = codes[first[long][:, None] + np.arange(size)]
+            for stem in STEM_BYTES:
+                long = np.flatnonzero(room >= stem)
+                letters = codes[first[long][:, None] + np.arange(stem)]
                 whole = letters.all(axis=1)
-                yield owners[known:][long[whole]], _feature(letters[whole] @ POWERS[1 : size + 1] + np.uint64(size))
+                yield owners[known:][long[whole]], _feature(letters[whole] @ POWERS[1 : stem + 1] + np.uint64(stem))
             for apart in range(1, FARTHEST + 1):
                 second = np.arange(max(known, apart), len(hashes))
                 second = second[owners[second] == owners[second - apart]]
                 pairs = hashes[second - apart] * np.uint64(2 * apart + 1) + hashes[second] * np.uint64(BASE)
                 yield owners[second], _feature(pairs)
             hashes, owners = hashes[-FARTHEST:], owners[-FARTHEST:]
-        start += used
+        start, size = start + used, PART_BYTES
 
 
 def _feature(hashes: np.ndarray) -> np.ndarray:

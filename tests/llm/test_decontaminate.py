@@ -41,6 +41,23 @@ def test_every_copy_within_budget_is_found():
         assert matcher("words before " + "".join(copy) + " and after")
 
 
+def test_items_of_every_length(spark):
+    """A copy is found if the plain edit distance to some run of whole words is within the budget."""
+    rng = random.Random(9)
+    words = "how many moons does the planet saturn have in all and who counted them first".split()
+    for length in range(10, 61):
+        item = " ".join(rng.choices(words, k=20))[:length].strip()
+        matcher = Matcher([(1, item)], 0.06)
+        budget = int(len(item) * 0.06)
+        for edits in range(budget + 1):
+            copy = list(item)
+            for at in rng.sample(range(len(copy)), edits):
+                copy[at] = rng.choice(["", "q", copy[at] + "z"])
+            text = normalised("zz (" + "".join(copy) + ") zz")
+            assert slow_errors(item, text) <= budget and matcher(text), (item, text)
+        assert not matcher("zz " + item[: len(item) // 2] + " 0000000000 zz")
+
+
 def test_odd_rows(spark):
     benchmark = spark.createDataFrame([(1, PROSE), (2, None), (3, "too short"), (None, PROSE)], "item_id bigint, text string")
     table = documents(spark, ODD_TEXTS)
@@ -55,11 +72,12 @@ def test_odd_rows(spark):
 
 def test_short_items(spark):
     """Found unchanged as whole words, also in scripts without spaces; the questions are made up for the test."""
-    items = [(1, "Who wrote Faust?"), (2, "水在标准大气压下的沸点是多少摄氏度"), (3, "art"), (4, " "), (5, "日本で一番高い山は何ですか。")]
+    items = [(1, "Who wrote Faust?"), (2, "水在标准大气压下的沸点是多少摄氏度"), (3, "art"), (4, " "), (5, "日本で一番高い山は何ですか。"), (6, "How many moons does Saturn have")]
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
     texts = {
         "Quiz: who  wrote\nFaust? Goethe.": [1],
         "Who wrote Fausta?": [],
+        "How many moon does Saturn have": [6],
         "请问水在标准大气压下的沸点是多少摄氏度呢": [2],
         "a party, smart and arty": [],
         "a party (art)": [3],
@@ -68,7 +86,7 @@ def test_short_items(spark):
     table = documents(spark, list(enumerate(texts)))
     rows = table.select("doc_id", benchmark_matches(F.col("text"), benchmark).alias("found")).collect()
     assert {r["doc_id"]: [m["item_id"] for m in r["found"]] for r in rows} == dict(enumerate(texts.values()))
-    assert {r["doc_id"] for r in without_benchmark(table, benchmark).collect()} == {1, 3}
+    assert {r["doc_id"] for r in without_benchmark(table, benchmark).collect()} == {1, 4}
 
 
 def test_small_blocks_find_the_same(spark):

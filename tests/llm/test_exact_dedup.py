@@ -4,7 +4,7 @@ import hashlib
 import re
 from collections import defaultdict
 
-from sparselane.llm.exact_dedup import deduplicate, documents_by_text, keep_distinct, new_index
+from sparselane.llm.exact_dedup import create_index, deduplicate, documents_by_text, keep_distinct, new_index, open_index
 
 from .rows import ODD_TEXTS, PROSE, documents
 
@@ -37,6 +37,19 @@ def test_second_load_adds_only_new_texts(spark):
     assert spark.table(index).count() == 3
 
 
+def test_a_load_that_stopped_can_be_repeated(spark, tmp_path):
+    folder = str(tmp_path / "index")
+    index = create_index(spark, "repeated_loads", 4, folder)
+    rows = documents(spark, [(1, "a"), (2, "a "), (3, "b")])
+    deduplicate(rows, index, load="monday")  # its result is never used
+    spark.sql(f"DROP TABLE {index}")  # as in a new session, only the files are left
+    open_index(spark, index, 4, folder)
+    again = {r["doc_id"]: r["kept"] for r in deduplicate(rows, index, load="monday").collect()}
+    assert again == {1: False, 2: True, 3: True}
+    assert spark.table(index).count() == 2
+    assert not any(r["kept"] for r in deduplicate(rows, index, load="tuesday").collect())
+
+
 def test_empty_table_and_columns(spark):
     table = documents(spark, [])
     assert keep_distinct(table, new_index(spark)).columns == table.columns

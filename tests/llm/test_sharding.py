@@ -3,7 +3,9 @@ from __future__ import annotations
 import zlib
 from collections import defaultdict
 
-from sparselane.llm.sharding import assign, documents_in_shards, even_tree, grown
+from pyspark.sql import functions as F
+
+from sparselane.llm.sharding import assign, documents_in_shards, even_tree, grown, place, planned_tree
 
 from .rows import ODD_TEXTS, documents
 
@@ -32,6 +34,16 @@ def test_only_changed_subtrees_move(spark):
     assert all(abs(count / 2500 - 1) < 0.1 for count in shares.values())
 
 
+def test_each_further_shard_takes_documents_only_into_itself(spark):
+    trees = {shards: planned_tree(shards) for shards in (16, 17, 18, 39, 40)}
+    columns = [place(F.col("id"), tree).alias(str(shards)) for shards, tree in trees.items()]
+    placed = spark.range(2000).select(*columns).toPandas()
+    for shards in (17, 18, 40):
+        moved = placed[str(shards)] != placed[str(shards - 1)]
+        assert moved.any() and (placed[str(shards)][moved] == shards - 1).all()
+    assert grown(trees[17]) == trees[18]
+
+
 def test_empty_table(spark):
     assert assign(documents(spark, []), even_tree(4)).count() == 0
 

@@ -28,7 +28,7 @@ def test_without_labels_every_score_is_one_half(spark):
 
 
 def test_parts_and_neighbours_change_nothing(monkeypatch):
-    texts = ["one two three four five", "", "six", "one-two, THREE " * 50, "é", "a" * 300 + " b"]
+    texts = ["one two three four five", "", "six", "one-two, THREE " * 50, "é", "a" * 300 + " b", "x " + "ab" * 700 + " y"]
     whole = toxicity.features_of(pa.array(texts))
     alone = [toxicity.features_of(pa.array([text]))[0] for text in texts]
     monkeypatch.setattr(toxicity, "PART_BYTES", 301)
