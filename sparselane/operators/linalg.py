@@ -4,7 +4,9 @@ A matrix is a table of cells (i, j, x) and a vector a table (id, value).
 Products are an equi-join and a grouped sum; Spark's partial aggregation
 sums cells of one output id inside each task before the shuffle, so a hot
 id (a feature present in every row) costs one row per task, not one per
-cell. A vector side is broadcast only after a count proves it small.
+cell. A vector side is broadcast only after a count proves it small. Of a
+larger vector, the values of the most frequent ids are, so that no task of the
+shuffle gets all cells of such an id.
 """
 
 from __future__ import annotations
@@ -27,6 +29,27 @@ def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFr
     return F.broadcast(df) if n <= limit else df
 
 
+# Ids that a frequent-items sketch reports, and how many it keeps count of.
+FREQUENT_IDS = 100
+TRACKED_IDS = 10_000
+
+
+def frequent_ids(table: DataFrame, key: str, share: float = 0.001) -> list[int]:
+    """The ids that hold at least about `share` of the rows of `table`, found in one pass by a sketch of fixed size."""
+    top = F.expr(f"approx_top_k({key}, {FREQUENT_IDS}, {TRACKED_IDS})")
+    row = table.where(F.col(key).isNotNull()).agg(top.alias("top"), F.count(F.lit(1)).alias("n")).first()
+    return [item["item"] for item in row["top"] or [] if item["count"] >= share * row["n"]]
+
+
+def join_vector(cells: DataFrame, vector: DataFrame, key: str, broadcast_limit: int) -> DataFrame:
+    """`cells` with the values of `vector` at `key`, cells without one left out."""
+    if vector.count() <= broadcast_limit:
+        return cells.join(F.broadcast(vector), key)
+    frequent = F.col(key).isin(frequent_ids(cells, key))
+    often = cells.where(frequent).join(bounded_broadcast(vector.where(frequent), broadcast_limit), key)
+    return often.unionByName(cells.where(~frequent).join(vector.where(~frequent), key))
+
+
 def _cells(matrix: DataFrame) -> DataFrame:
     return matrix.select("i", "j", "x").filter(F.col("x").isNotNull())
 
@@ -37,10 +60,9 @@ def matvec(matrix: DataFrame, vector: DataFrame, broadcast_limit: int = BROADCAS
     Rows without a paired cell are absent; a sum of exactly 0 stays.
     Repeated cells and repeated vector ids each count.
     """
-    w = bounded_broadcast(vector.select(F.col("id").alias("j"), F.col("value").alias("w")), broadcast_limit)
+    w = vector.select(F.col("id").alias("j"), F.col("value").alias("w"))
     return (
-        _cells(matrix)
-        .join(w, "j")
+        join_vector(_cells(matrix), w, "j", broadcast_limit)
         .groupBy("i")
         .agg(F.sum(F.col("x") * F.col("w")).alias("value"))
         .select(F.col("i").alias("id"), "value")
@@ -51,10 +73,9 @@ def transpose_matvec(
     matrix: DataFrame, vector: DataFrame, broadcast_limit: int = BROADCAST_ROW_LIMIT
 ) -> DataFrame:
     """Xᵀ·δ: for each feature id j, the sum of x·δ over cells whose row has a δ."""
-    d = bounded_broadcast(vector.select(F.col("id").alias("i"), F.col("value").alias("d")), broadcast_limit)
+    d = vector.select(F.col("id").alias("i"), F.col("value").alias("d"))
     return (
-        _cells(matrix)
-        .join(d, "i")
+        join_vector(_cells(matrix), d, "i", broadcast_limit)
         .groupBy("j")
         .agg(F.sum(F.col("x") * F.col("d")).alias("value"))
         .select(F.col("j").alias("id"), "value")

@@ -81,3 +81,13 @@ def test_adjoint_law(spark, cells, w, d):
     left = sum(v * d[i] for i, v in xw.items())
     right = sum(v * w[j] for j, v in xtd.items())
     assert left == pytest.approx(right, rel=1e-9, abs=1e-9)
+
+
+def test_wide_vectors_with_a_frequent_id(spark):
+    """With a vector beyond the broadcast limit, one id that half of all cells share changes nothing."""
+    cells = spark.range(4000).selectExpr("id % 1500 AS i", "if(id % 2 = 0, 7, id) AS j", "cast(id % 9 AS double) AS x")
+    vector = spark.range(3000).selectExpr("id", "id / 10.0D AS value").union(spark.sql("SELECT 7L, 1.5D"))
+    assert linalg.frequent_ids(cells, "j", share=0.1) == [7]
+    for product in (linalg.matvec, linalg.transpose_matvec):
+        plain = dict(_pairs(product(cells, vector)))
+        assert dict(_pairs(product(cells, vector, broadcast_limit=10))) == pytest.approx(plain)
