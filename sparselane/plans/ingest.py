@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sparselane.numbering import in_order, number_rows
 from sparselane.operators.features import feature_dictionary, with_new_ids
 from sparselane.session import new_folder, read_table
-from sparselane.sources import libsvm, tsv
+from sparselane.sources import files, libsvm, tsv
 
 
 def svm_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,6 +35,20 @@ def parsed_lines(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame
     return spark.read.parquet(folder)
 
 
+def load_folder(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
+    """(file, line_no, label, features) of all LIBSVM files below `path`, plain and gzipped.
+
+    Writes the `examples` and the `quarantine` of invalid lines below `folder`.
+    """
+    folder = folder or new_folder(spark, "loaded-folder")
+    files.register(spark)
+    libsvm.parse_libsvm(spark.read.format(files.FORMAT).load(path)).write.parquet(f"{folder}/parsed")
+    parsed = spark.read.parquet(f"{folder}/parsed")
+    libsvm.invalid_lines(parsed).write.parquet(f"{folder}/quarantine")
+    libsvm.valid_examples(parsed).write.parquet(f"{folder}/examples")
+    return spark.read.parquet(f"{folder}/examples")
+
+
 def libsvm_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Numbered examples: i, file, line_no, label, features."""
     return libsvm.read_libsvm_rows(read_table(spark, tables_dir, "svm_lines"))
