@@ -2,7 +2,8 @@ from __future__ import annotations
 
 import re
 
-from sparselane.llm.licenses import NOT_WORD, PHRASES, documents_by_license, license_facts, words_after, words_of
+from sparselane.llm.licenses import NOTICES as DEFAULT_NOTICES
+from sparselane.llm.licenses import NOT_WORD, PHRASES, documents_by_license, license_facts, window_length, words_of
 
 from .rows import ODD_TEXTS, documents
 
@@ -38,15 +39,6 @@ def test_odd_rows(spark):
     assert license_facts(documents(spark, [])).count() == 0
 
 
-def slow_blocks(text, notices):
-    """The words of each line and those after it that belong to its block."""
-    lines = [words_of(line) for line in re.split(r"[\r\n]+", text or "")]
-    rest = [word for line in lines for word in line]
-    for line in lines:
-        yield set(rest[: len(line) + words_after(notices)])
-        rest = rest[len(line) :]
-
-
 def test_wrapped_headers(spark):
     """The usual headers, with their usual line breaks and with others."""
     headers = {
@@ -66,16 +58,50 @@ def test_wrapped_headers(spark):
     assert {r["doc_id"]: r["notices"] for r in found} == {n: [label] for n, (label, _) in enumerate(wrapped)}
 
 
-def test_join_finds_what_comparing_every_block_finds(spark, mid_dir):
-    """Every block against every notice, without the filters."""
+def test_similar_licenses_keep_their_own_labels(spark):
+    """Headers that open like a more common license, with text on both sides so that windows start early and late."""
+    headers = {
+        "gpl": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by",
+        "lgpl": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as",
+        "agpl": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as",
+        "boost": "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license (the",
+        "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided",
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+    }
+    short = {label: f"This work is licensed under the GNU {name}General Public License" for label, name in [("gpl", ""), ("lgpl", "Lesser "), ("agpl", "Affero ")]}
+    texts = []
+    for before in (0, 1, 7, 20, 33, 38, 39, 40, 41, 75):
+        texts += [(label, "x " * before + text + " y" * 90) for kind in (headers, short) for label, text in kind.items()]
+    found = license_facts(documents(spark, [(n, text) for n, (_, text) in enumerate(texts)])).collect()
+    assert {r["doc_id"]: r["notices"] for r in found} == {n: [label] for n, (label, _) in enumerate(texts)}
+
+
+def test_both_of_two_similar_headers_are_found(spark):
+    gpl, lgpl = (text for label, text in DEFAULT_NOTICES if label in ("gpl", "lgpl") and "redistribute" in text)
+    (row,) = license_facts(documents(spark, [(1, f"{gpl} {'x ' * 20} {lgpl}")])).collect()
+    assert sorted(row["notices"]) == ["gpl", "lgpl"]
+
+
+def test_scattered_words_are_no_notice(spark):
+    words = words_of("This work is licensed under the GNU General Public License")
+    (row,) = license_facts(documents(spark, [(1, " ".join(word + " z" * 90 for word in words))])).collect()
+    assert row["notices"] == [] and row["containment"] == 0
+
+
+def test_join_finds_what_comparing_every_window_finds(spark, mid_dir):
+    """Every window of every text against every notice, without the filters."""
     notices = (("a", "the of and to licensed"), ("b", "under the license version"), ("c", "in is that it"))
     table = spark.read.parquet(f"{mid_dir}/documents.parquet").select("doc_id", "text")
+    texts = [(doc_id, words_of(text or "")) for doc_id, text in table.collect()]
     for containment in (0.5, 0.75, 1.0):
         found = {r["doc_id"]: set(r["notices"]) for r in license_facts(table, {}, notices, containment).collect()}
-        for doc_id, text in table.collect():
-            blocks = list(slow_blocks(text, notices))
-            sets = [(label, set(words_of(notice))) for label, notice in notices]
-            assert found[doc_id] == {l for l, words in sets if any(len(words & block) >= containment * len(words) for block in blocks)}
+        for doc_id, text in texts:
+            expected = set()
+            for label, notice in notices:
+                words, length = set(words_of(notice)), window_length(notice)
+                if any(len(words & set(text[at : at + length])) >= containment * len(words) for at in range(len(text))):
+                    expected.add(label)
+            assert found[doc_id] == expected
 
 
 def test_whole_table(spark, mid_dir):
