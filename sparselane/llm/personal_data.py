@@ -4,8 +4,10 @@ Patterns find candidate spans. Several simple labelers vote on each: does its
 form hold up, is it on a list of service addresses or known prefixes, what do
 the words before it say, does other personal data stand in the same text. No
 candidate has a true label. Expectation-maximisation estimates how far each
-labeler can be trusted, and a logistic regression trained on the resulting
-probabilities decides on the spans that no strict pattern covers.
+labeler can be trusted. A logistic regression trained on the resulting
+probabilities also sees the shape of a span and what it touches, so it can judge
+spans on which the labelers have no opinion. It decides on all that no strict
+pattern covers.
 """
 
 from __future__ import annotations
@@ -44,14 +46,31 @@ KINDS = (
 STRICT = ("email", "ip", "card", "phone")
 
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
-SERVICE_MAIL = r"(?i)^(?:info|support|admin|noreply|no-reply|webmaster|postmaster|sales|office|abuse)@"
-LOCAL_NETWORK = r"^(?:0|10|127|255|192\.168|169\.254)\."
-CARD_ISSUER = r"^(?:4|5[1-5]|2[2-7]|3[47]|6011|65)"
-CALLING_CODE = r"^\+(?:1|33|34|39|41|43|44|49)[^0-9]"
+#: Mailboxes of an office rather than a person (RFC 2142 and usual ones), and domains reserved for examples (RFC 2606).
+SERVICE_MAIL = (
+    r"(?i)^(?:abuse|admin|billing|careers|contact|ftp|hello|help|hostmaster|info|jobs|mailer-daemon|marketing|news"
+    r"|newsletter|no-?reply|noc|office|postmaster|press|privacy|root|sales|security|service|support|team|usenet|uucp"
+    r"|webmaster|www)@|[@.](?:example|example\.(?:com|net|org)|invalid|localhost|test)$"
+)
+#: Networks that are private, reserved, for documentation or for several receivers (RFC 6890).
+SPECIAL_NETWORK = (
+    r"^(?:0|10|100\.(?:6[4-9]|[7-9][0-9]|1[01][0-9]|12[0-7])|127|169\.254|172\.(?:1[6-9]|2[0-9]|3[01])"
+    r"|192\.0\.[02]|192\.88\.99|192\.168|198\.1[89]|198\.51\.100|203\.0\.113|22[4-9]|2[34][0-9]|25[0-5])\."
+)
+#: First digits of card numbers: Visa, Mastercard, Maestro, American Express, Diners Club, JCB, Discover and UnionPay.
+CARD_ISSUER = (
+    r"^(?:4|5[0-8]|222[1-9]|22[3-9]|2[3-6]|27[01]|2720|3[47]|30[0-5]|3[689]|352[89]|35[3-8]|6011|64[4-9]|65|62)"
+)
+#: All calling codes in use, of one, two and three digits.
+CALLING_CODE = (
+    r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]"
+    r"|(?:2[1-689]|3[578]|42|5[09]|6[7-9]|8[0578]|9[679])[0-9])[^0-9]"
+)
 CUES = r"(?i)\b(?:e-?mail|contact|call|phone|tel|fax|mobile|card|visa|account|iban|from|address)\b[^\n]{0,20}$"
 NOT_CUES = r"(?i)\b(?:version|release|build|isbn|order|ticket|item|invoice|id|no)\b\W{0,3}$"
 
 LABELERS = ("form", "listed", "context", "company")
+SHAPES = ("digits", "groups", "varied", "touching", "assigned")
 
 
 def candidates(documents: DataFrame) -> DataFrame:
@@ -104,11 +123,32 @@ def located_spans(found: DataFrame) -> DataFrame:
     )
 
 
+def shaped(spans: DataFrame) -> DataFrame:
+    """Add the shape of each span in small whole numbers, so that spans of one shape can be counted together.
+
+    `digits` counts them in fours up to 8, `groups` the gaps between them up to
+    6, and `varied` how many different ones there are. `touching` is 1 after a
+    letter, digit or sign that joins words, and `assigned` after a colon or
+    equals sign.
+    """
+    digits = F.regexp_replace("value", "[^0-9]", "")
+    gaps = F.length(F.regexp_replace("value", "[^ .()-]", ""))
+    different = sum((digits.contains(str(digit)).cast("int") for digit in range(10)), F.lit(0))
+    return spans.select(
+        "*",
+        F.least(F.floor(F.length(digits) / 4), F.lit(8)).cast("int").alias("digits"),
+        F.least(gaps, F.lit(6)).alias("groups"),
+        different.alias("varied"),
+        F.col("before").rlike(r"[\p{L}0-9_/#.-]$").cast("int").alias("touching"),
+        F.col("before").rlike(r"[:=]\s?$").cast("int").alias("assigned"),
+    )
+
+
 def voted(spans: DataFrame) -> DataFrame:
     """Add one vote of each labeler: 1 for personal, -1 against, 0 for no opinion."""
     value, kind = F.col("value"), F.col("kind")
-    against = ((kind == "email") & value.rlike(SERVICE_MAIL)) | ((kind == "ip") & value.rlike(LOCAL_NETWORK))
-    known = ((kind == "card") & value.rlike(CARD_ISSUER)) | ((kind == "phone") & value.rlike(CALLING_CODE))
+    against = ((kind == "email") & value.rlike(SERVICE_MAIL)) | ((kind == "ip") & value.rlike(SPECIAL_NETWORK))
+    known = ((kind == "card") & F.regexp_replace("value", "[^0-9]", "").rlike(CARD_ISSUER)) | ((kind == "phone") & value.rlike(CALLING_CODE))
     others = F.size(F.collect_set("kind").over(Window.partitionBy(ROW))) > 1
     return spans.select(
         "*",
@@ -151,8 +191,12 @@ def estimate(patterns: list[tuple[tuple[int, ...], int]], steps: int = 50) -> Re
 
 
 def with_probability(spans: DataFrame) -> DataFrame:
-    """Add `probability`, the final classifier's, to spans with votes. Without any span nothing is learned."""
-    patterns = stored(spans.groupBy("kind", *LABELERS).count(), "vote-patterns")
+    """Add `probability`, the final classifier's, to spans with votes and shapes. Without any span nothing is learned.
+
+    Spans with the same votes and shape are one weighted example, so the training
+    table is bounded by the number of such combinations.
+    """
+    patterns = stored(spans.groupBy("kind", *LABELERS, *SHAPES).count(), "vote-patterns")
     counts = [(tuple(row[x] for x in LABELERS), row["count"]) for row in patterns.groupBy(*LABELERS).agg(F.sum("count").alias("count")).collect()]
     if not counts:
         return spans.withColumn("probability", F.lit(0.0))
@@ -161,7 +205,7 @@ def with_probability(spans: DataFrame) -> DataFrame:
     for labeler in LABELERS:
         for vote in (-1, 0, 1):
             odds = odds + F.when(F.col(labeler) == vote, learned.log_odds[labeler, vote]).otherwise(0.0)
-    features = {name: F.col(name).cast("double") for name in LABELERS}
+    features = {name: F.col(name).cast("double") for name in (*LABELERS, *SHAPES)}
     features |= {f"is_{kind.name}": (F.col("kind") == kind.name).cast("double") for kind in KINDS}
     judged = patterns.select("count", *[column.alias(name) for name, column in features.items()], (1 / (1 + F.exp(-odds))).alias("p"))
     examples = judged.select("*", F.lit(1.0).alias("label"), (F.col("p") * F.col("count")).alias("weight")).union(
@@ -187,7 +231,7 @@ def personal_data(documents: DataFrame, least_probability: float = 0.5) -> DataF
     order of their start.
     """
     found = candidates(documents)
-    spans = stored(voted(located_spans(found)), "personal-data-spans")
+    spans = stored(shaped(voted(located_spans(found))), "personal-data-spans")
     kept = with_probability(spans).where(F.col("strict") | (F.col("probability") >= least_probability))
     kind = F.when((F.col("kind") == "card") & ~F.col("strict"), "account").otherwise(F.col("kind"))
     kept = kept.where(F.col("strict") | kind.isin("account", "local_phone"))

@@ -1,11 +1,20 @@
 from __future__ import annotations
 
 import hashlib
+import ipaddress
 import re
 
 from pyspark.sql import functions as F
 
-from sparselane.llm.personal_data import documents_with_personal_data, estimate, personal_data
+from sparselane.llm.personal_data import (
+    CALLING_CODE,
+    CARD_ISSUER,
+    SERVICE_MAIL,
+    SPECIAL_NETWORK,
+    documents_with_personal_data,
+    estimate,
+    personal_data,
+)
 
 from .rows import ODD_TEXTS, documents
 
@@ -72,3 +81,31 @@ def test_reliability_of_labelers():
     log_odds = estimate(patterns).log_odds
     assert log_odds["form", 1] > 2 and log_odds["listed", -1] < -2
     assert abs(log_odds["context", 1]) < 0.5
+
+
+def test_lists():
+    """Addresses and numbers on the lists and close to them, all made up for the test."""
+    special = ipaddress.ip_address
+    for first in range(256):
+        for second in (0, 16, 18, 31, 32, 51, 63, 64, 88, 127, 128, 168, 254):
+            address = f"{first}.{second}.7.9"
+            expected = not special(address).is_global or first >= 224
+            assert bool(re.search(SPECIAL_NETWORK, address)) == expected, address
+    assert re.search(SERVICE_MAIL, "Support@shop.fr") and re.search(SERVICE_MAIL, "ann@example.org")
+    assert not re.search(SERVICE_MAIL, "ann.support@shop.fr")
+    assert all(re.search(CALLING_CODE, f"+{code} 5550100") for code in (1, 7, 20, 44, 49, 81, 98, 212, 353, 420, 971))
+    assert not any(re.search(CALLING_CODE, f"+{code} 5550100") for code in (2, 21, 83, 999 * 10))
+    assert all(re.match(CARD_ISSUER, start + "0" * 12) for start in ("4", "2221", "2720", "34", "3528", "6011", "62"))
+    assert not any(re.match(CARD_ISSUER, start + "9" * 12) for start in ("1", "2220", "2721", "3527", "7", "9"))
+
+
+def test_shape_decides_where_labelers_are_silent(spark):
+    """Grouped numbers follow a cue elsewhere, unbroken ones an order number; then both stand without any cue."""
+    grouped = lambda n: f"9{n:03d} 1234 5678 90{n % 10}"
+    unbroken = lambda n: f"9{n:03d}" + "0" * 30
+    texts = [(n, f"account {grouped(n)}") for n in range(100)]
+    texts += [(100 + n, f"order no {unbroken(n)}") for n in range(100)]
+    texts += [(900, f"then {grouped(7)}"), (901, f"then {unbroken(7)}")]
+    spans = {r["doc_id"]: r["spans"] for r in personal_data(documents(spark, texts), least_probability=0.0).collect()}
+    assert spans[900][0]["kind"] == spans[901][0]["kind"] == "account"
+    assert spans[900][0]["probability"] > spans[901][0]["probability"]
