@@ -1,15 +1,16 @@
-"""Near-duplicate documents by 64-bit SimHash fingerprints and vantage-point search.
+"""Near-duplicate documents by 64-bit SimHash fingerprints.
 
 Similar texts get fingerprints that differ in few bits. Distinct fingerprints
-are dealt to shards by vantage-point trees, each shard is searched with
-triangle bounds, and the links found are joined into components.
-
-A tree that measured all 64 bits could hardly prune: distances between
-unrelated fingerprints crowd around 32, and about half of them lie within
-the search radius of any boundary. Each tree therefore measures only some
-blocks of the bits. With two blocks more than differing bits, a close pair
-agrees in two whole blocks, so in one tree its distance is 0 and both land
-in the same shard, with no overlap to search.
+are dealt to shards by equal blocks of bits, each shard is searched in the order
+of distance to a vantage point with triangle bounds, and the links found are
+joined into components.
+
+With two blocks more than differing bits, a close pair agrees in two whole
+blocks. Each pair of blocks deals all fingerprints once, so every close pair
+meets in some shard, and a fingerprint has as many copies as there are pairs of
+blocks, however many shards there are. Shards cut by distance to vantage points
+would overlap more with every cut: distances between unrelated fingerprints
+crowd around 32, so over half of them lie within reach of any boundary.
 """
 
 from __future__ import annotations
@@ -79,7 +80,7 @@ def fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def block_masks(max_bits: int) -> list[int]:
-    """For each tree, the mask of the bits it measures: every pair of max_bits + 2 blocks."""
+    """For each dealing, the mask of the bits that must be equal: every pair of max_bits + 2 blocks."""
     edges = np.linspace(0, BITS, max_bits + 3).astype(int).tolist()
     blocks = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:])]
     return [a | b for a, b in combinations(blocks, 2)]
