@@ -22,12 +22,17 @@ from sparselane.session import read_table
 
 
 class Shard(NamedTuple):
-    """One leaf of the tree. Inner nodes weigh as much as their shards together."""
+    """One leaf of the tree. Inner nodes weigh as much as their shards together.
+
+    A planned shard that is not `ready` has its place in the tree but takes no
+    documents yet; the shards that are ready share what falls to it.
+    """
 
     region: str
     rack: str
     shard: int
     weight: float = 1.0
+    ready: bool = True
 
 
 def even_tree(shards: int, racks: int = 2, shards_per_rack: int = 2) -> list[Shard]:
@@ -37,14 +42,19 @@ def even_tree(shards: int, racks: int = 2, shards_per_rack: int = 2) -> list[Sha
 
 
 def grown(tree: list[Shard], added: int = 1, weight: float = 1.0) -> list[Shard]:
-    """The tree with more shards, each in a new region, so that they alone take documents."""
+    """The tree with more shards: planned ones first, then new ones, each in a region of its own.
+
+    Either kind takes documents only into itself.
+    """
+    waiting = [leaf.shard for leaf in tree if not leaf.ready][:added]
+    tree = [leaf._replace(ready=True) if leaf.shard in waiting else leaf for leaf in tree]
     start = max((leaf.shard for leaf in tree), default=-1) + 1
-    return tree + [Shard(f"added{n}", "k0", n, weight) for n in range(start, start + added)]
+    return tree + [Shard(f"added{n}", "k0", n, weight) for n in range(start, start + added - len(waiting))]
 
 
 def planned_tree(shards: int, planned: int = 16) -> list[Shard]:
-    """An even tree of `planned` shards and, beyond them, single ones, each of which takes documents only into itself."""
-    return grown(even_tree(min(shards, planned)), max(0, shards - planned))
+    """A tree of `shards` even shards with room for `planned`; from any number on, one more takes documents only into itself."""
+    return grown([leaf._replace(ready=False) for leaf in even_tree(planned)], shards)
 
 
 def _winner(key: Column, children: Iterable[tuple[str, float, Column]]) -> Column:
@@ -62,8 +72,9 @@ def place(key: Column, tree: list[Shard]) -> Column:
     for leaf in tree:
         if leaf.weight > 0:
             regions[leaf.region][leaf.rack].append(leaf)
-    if not regions:
-        raise ValueError("the tree has no shard with a weight above 0")
+    ready = [leaf for leaf in tree if leaf.weight > 0 and leaf.ready]
+    if not ready:
+        raise ValueError("the tree has no ready shard with a weight above 0")
 
     def in_rack(region: str, rack: str) -> Column:
         leaves = regions[region][rack]
@@ -79,7 +90,7 @@ def place(key: Column, tree: list[Shard]) -> Column:
     region_of = _winner(
         key, [(r, sum(map(weight, racks.values())), F.lit(r)) for r, racks in regions.items()]
     )
-    return descend(
+    landed = descend(
         region_of,
         {
             r: descend(
@@ -89,6 +100,11 @@ def place(key: Column, tree: list[Shard]) -> Column:
             for r, racks in regions.items()
         },
     )
+    waiting = [leaf.shard for leaf in tree if not leaf.ready]
+    if not waiting:
+        return landed
+    spare = _winner(key, [(f"spare/{x.shard}", x.weight, F.lit(x.shard)) for x in ready])
+    return F.when(landed.isin(waiting), spare).otherwise(landed)
 
 
 def assign(documents: DataFrame, tree: list[Shard], wider: list[Shard] | None = None) -> DataFrame:

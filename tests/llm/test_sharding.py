@@ -35,13 +35,19 @@ def test_only_changed_subtrees_move(spark):
 
 
 def test_each_further_shard_takes_documents_only_into_itself(spark):
-    trees = {shards: planned_tree(shards) for shards in (16, 17, 18, 39, 40)}
+    counts = (1, 2, 3, 7, 8, 15, 16, 17, 18, 39, 40)
+    trees = {shards: planned_tree(shards) for shards in counts}
     columns = [place(F.col("id"), tree).alias(str(shards)) for shards, tree in trees.items()]
-    placed = spark.range(2000).select(*columns).toPandas()
-    for shards in (17, 18, 40):
-        moved = placed[str(shards)] != placed[str(shards - 1)]
-        assert moved.any() and (placed[str(shards)][moved] == shards - 1).all()
-    assert grown(trees[17]) == trees[18]
+    placed = spark.range(4000).select(*columns).toPandas()
+    for shards in counts:
+        found = placed[str(shards)].value_counts()
+        assert set(found.index) == set(range(shards))
+        assert all(abs(n - 4000 / shards) < 6 * (4000 / shards) ** 0.5 for n in found)
+        if shards - 1 in trees:
+            moved = placed[str(shards)] != placed[str(shards - 1)]
+            assert moved.any() and (placed[str(shards)][moved] == shards - 1).all()
+            assert grown(trees[shards - 1]) == trees[shards]
+    assert planned_tree(16) == even_tree(16)
 
 
 def test_empty_table(spark):
