@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sparselane.operators import ml
 from sparselane.operators.blocks import LOSS_ID, Blocks
@@ -52,3 +53,12 @@ def test_blocks_add_up_to_plain_sums(spark):
         for j, x in features:
             expected[j] += x * (1 / (1 + np.exp(-z)) - y)
     assert found == pytest.approx(expected)
+
+
+def test_no_block_is_larger_than_asked_for(spark):
+    features = [[(j, 1.0) for j in range(n % 7)] for n in range(300)] + [[(j, 1.0) for j in range(60)]]
+    examples = spark.createDataFrame([(1.0, f) for f in features], "label double, features array<struct<j: bigint, x: double>>")
+    with Blocks(examples.coalesce(1), entries_per_block=50) as blocks:
+        found = blocks.blocks.select(F.size("xs").alias("entries"), F.size("labels").alias("examples")).collect()
+    assert all(b["entries"] <= 50 or b["examples"] == 1 for b in found)
+    assert sum(b["examples"] for b in found) == 301 and sum(b["entries"] for b in found) == sum(map(len, features))
