@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparselane.operators import ml
-from sparselane.operators.blocks import LOSS_ID, Blocks
+from sparselane.operators.blocks import BLOCKS_PER_TASK, LOSS_ID, Blocks
 from sparselane.operators.lbfgs import fit_wide
 from sparselane.sources import libsvm
 from tests.helpers import TINY, lines_frame
@@ -62,3 +62,12 @@ def test_no_block_is_larger_than_asked_for(spark):
         found = blocks.blocks.select(F.size("xs").alias("entries"), F.size("labels").alias("examples")).collect()
     assert all(b["entries"] <= 50 or b["examples"] == 1 for b in found)
     assert sum(b["examples"] for b in found) == 301 and sum(b["entries"] for b in found) == sum(map(len, features))
+
+
+def test_tasks_stay_small_as_blocks_grow(spark):
+    features = [[(n % 9, 1.0), (n % 11 + 9, 2.0)] for n in range(400)]
+    examples = spark.createDataFrame([(1.0, f) for f in features], "label double, features array<struct<j: bigint, x: double>>")
+    with Blocks(examples, entries_per_block=1) as blocks:
+        assert blocks.blocks.rdd.getNumPartitions() >= 400 / BLOCKS_PER_TASK > int(spark.conf.get("spark.sql.shuffle.partitions"))
+        assert not blocks.blocks.storageLevel.useMemory and not blocks.places.storageLevel.useMemory
+        assert blocks.examples == 400
