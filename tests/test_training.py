@@ -214,3 +214,8 @@ def test_training_on_files_reports_both_losses(spark, tmp_path):
     assert rows[10]["validation_loss_bits"] == pytest.approx((math.log2(1 + math.exp(-2.539550549)) + 1) / 2, abs=1e-8)
     bad = spark.read.parquet(f"{out}/quarantine").collect()
     assert sorted((r["part"], r["line"]) for r in bad) == [("training", "x"), ("validation", "0 1:x")]
+
+
+def test_training_keeps_the_splits_of_its_input(spark, tiny):
+    with train.training_frame(tiny.repartition(70)) as data:
+        assert data.rdd.getNumPartitions() == 70
