@@ -219,3 +219,18 @@ def test_training_on_files_reports_both_losses(spark, tmp_path):
 def test_training_keeps_the_splits_of_its_input(spark, tiny):
     with train.training_frame(tiny.repartition(70)) as data:
         assert data.rdd.getNumPartitions() == 70
+
+
+def test_a_pass_brings_the_driver_eight_bytes_for_each_weight(spark, tiny, monkeypatch):
+    width, received = 3 * train.CHUNK + 5, []
+    fetch = type(tiny).toArrow
+    monkeypatch.setattr(type(tiny), "toArrow", lambda self: received.append(fetch(self)) or received[-1])
+    every_id = F.transform(F.sequence(F.lit(0), F.lit(width - 1)), lambda j: F.struct(j.cast("bigint").alias("j"), F.lit(1.0).alias("x")))
+    result = train.gradient_pass(tiny.select("label", every_id.alias("features")), np.zeros(width))
+    assert result.gradient.tolist() == [result.residual] * width
+    assert sum(table.nbytes for table in received) < 8 * (width + train.CHUNK) + 1000
+
+
+def test_cached_examples_hold_plain_arrays(tiny):
+    with train.training_frame(tiny) as data:
+        assert dict(data.dtypes) == {"label": "double", "ids": "array<bigint>", "xs": "array<double>"}
